@@ -34,19 +34,21 @@ def loose_lines(access_lines: DataFrame) -> DataFrame:
     )
 
 
-def _day() -> Column:
-    return F.when(F.col("ts_text").rlike(_DAY_HOUR), F.regexp_extract("ts_text", _DAY_HOUR, 1))
+def day_of(ts_text: str) -> Column:
+    """The time text up to its first space, NULL without a later ':'."""
+    return F.when(F.col(ts_text).rlike(_DAY_HOUR), F.regexp_extract(ts_text, _DAY_HOUR, 1))
 
 
-def _hour() -> Column:
-    return F.when(F.col("ts_text").rlike(_DAY_HOUR), F.regexp_extract("ts_text", _DAY_HOUR, 2))
+def hour_of(ts_text: str) -> Column:
+    """The time text between its first space and the next ':'."""
+    return F.when(F.col(ts_text).rlike(_DAY_HOUR), F.regexp_extract(ts_text, _DAY_HOUR, 2))
 
 
 def hourly_clicks(loose: DataFrame) -> DataFrame:
     """Clicks per (app, customer, day, hour); lines without a day and hour
     form one group with NULL day and hour."""
     return (
-        loose.select("app", "corp_id", _day().alias("day"), _hour().alias("hour"))
+        loose.select("app", "corp_id", day_of("ts_text").alias("day"), hour_of("ts_text").alias("hour"))
         .groupBy("app", "corp_id", "day", "hour").agg(F.count(F.lit(1)).alias("clicks"))
     )
 
@@ -72,8 +74,26 @@ def inactive_customers(access_lines: DataFrame, n_periods: int | None = None, mi
     kept; it is gathered only for inactive customers.
     """
     loose = loose_lines(access_lines)
-    hourly = hourly_clicks(loose)
     periods = F.lit(n_periods) if n_periods is not None else file_count(access_lines)
+    inactive = classify_customers(hourly_clicks(loose), periods, min_per_period, multi_hour_min, single_hour_min)
+    if not with_timestamps:
+        return inactive
+    stamps = (
+        loose.join(inactive.select("app", "corp_id"), ["app", "corp_id"], "left_semi")
+        .groupBy("app", "corp_id").agg(F.sort_array(F.collect_list("ts_text")).alias("timestamps"))
+    )
+    return inactive.join(stamps, ["app", "corp_id"], "left").select(
+        "app", "corp_id", "clicks", "reason", "timestamps")
+
+
+def classify_customers(hourly: DataFrame, periods: Column, min_per_period: int = 3, multi_hour_min: int = 3,
+                       single_hour_min: int = 6) -> DataFrame:
+    """Apply the inactivity rule to an hourly histogram.
+
+    ``hourly`` holds ``(app, corp_id, day, hour, clicks)``, with NULL day and
+    hour for lines that state none; ``periods`` is F.  Returns the inactive
+    ``(app, corp_id, clicks, reason)`` rows.
+    """
     day_active = (
         ((F.col("hours") >= 2) & (F.col("top") >= multi_hour_min))
         | ((F.col("hours") == 1) & (F.col("top") >= single_hour_min))
@@ -90,19 +110,11 @@ def inactive_customers(access_lines: DataFrame, n_periods: int | None = None, mi
         .when(F.coalesce(F.col("active"), F.lit(False)), F.lit(None).cast("string"))
         .otherwise(F.lit("no_active_day"))
     )
-    inactive = (
+    return (
         totals.join(active, ["app", "corp_id"], "left")
         .select("app", "corp_id", "clicks", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    if not with_timestamps:
-        return inactive
-    stamps = (
-        loose.join(inactive.select("app", "corp_id"), ["app", "corp_id"], "left_semi")
-        .groupBy("app", "corp_id").agg(F.sort_array(F.collect_list("ts_text")).alias("timestamps"))
-    )
-    return inactive.join(stamps, ["app", "corp_id"], "left").select(
-        "app", "corp_id", "clicks", "reason", "timestamps")
 
 
 def inactive_count_by_app(inactive: DataFrame) -> DataFrame:

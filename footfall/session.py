@@ -64,3 +64,19 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under ``work_dir`` for one run's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint lands in the shared ``work_dir``, so later stages that reuse
+    the result neither recompute it nor depend on executors that may be lost.
+    The input is persisted while checkpointing so it is computed only once.
+    """
+    from pyspark import StorageLevel
+
+    work_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return result

@@ -1,0 +1,67 @@
+"""Versioned result tables written by streaming micro-batches.
+
+A streaming aggregate in update mode emits, per micro-batch, the groups whose
+totals changed.  ``SnapshotTable`` folds them into a table: the snapshot of
+batch ``b`` is the latest snapshot before ``b`` with those groups replaced.
+Each snapshot is written to its own folder named by the batch id, so when a
+stopped query restarts and replays its last batch, the replay rewrites the
+same folder and nothing is counted twice; readers see only complete
+snapshots, marked by the writer's ``_SUCCESS`` file.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "batch="
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _filesystem(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """Batch ids with a complete snapshot, ascending."""
+        root, fs = self._filesystem()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_PREFIX):
+                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                    found.append(int(name[len(_PREFIX):]))
+        return sorted(found)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{_PREFIX}{batch_id:012d}"
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The latest complete snapshot, or the latest one before a batch id."""
+        ids = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(self._folder(ids[-1])) if ids else None
+
+    def replace(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write ``df`` as the whole snapshot of ``batch_id``."""
+        df.write.mode("overwrite").parquet(self._folder(batch_id))
+        return self.spark.read.parquet(self._folder(batch_id))
+
+    def upsert(self, updates: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
+        """Write the previous snapshot with the rows of ``updates`` replacing the
+        rows that share their keys (NULL keys match NULL keys)."""
+        previous = self.read(before=batch_id)
+        if previous is None:
+            return self.replace(updates, batch_id)
+        changed = updates.select(*keys).distinct()
+        same = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(changed[k]) for k in keys])
+        kept = previous.join(changed, same, "left_anti")
+        return self.replace(kept.unionByName(updates.select(*previous.columns)), batch_id)
