@@ -217,3 +217,7 @@ SELECT t.app, coalesce(c.inactive, 0) AS inactive, t.hits,
 FROM (SELECT app, count(*) AS hits FROM parsed WHERE is_general GROUP BY app) t
 LEFT JOIN (SELECT app, count(*) AS inactive FROM inactive_rows GROUP BY app) c ON t.app = c.app
 """
+
+INACTIVE_CUSTOMERS_STREAM_SQL = LOOSE_CTE + """
+SELECT app, corp_id, CAST(clicks AS BIGINT) AS clicks, reason FROM inactive_rows
+"""

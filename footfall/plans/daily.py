@@ -17,12 +17,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import activity, recommend, search, traffic
+from footfall.operators import activity, interest, recommend, search, traffic
 from footfall.plans import jobs
 from footfall.session import materialize, scratch_path
 from footfall.sources import sinks
 from footfall.sources.tables import read_access_lines, read_corp_subscriptions, read_keyword_board
-from footfall.operators import interest
 
 
 def run_daily_refresh(spark: SparkSession, input_dir: str, output_dir: str, day: dt.date | None = None,
@@ -36,9 +35,7 @@ def run_daily_refresh(spark: SparkSession, input_dir: str, output_dir: str, day:
     if day is not None:
         lines = lines.where(F.col("source_file") == f"access_{day:%Y%m%d}.log")
     ingest_dir = os.path.join(output_dir, "ingest")
-    staged = os.path.join(output_dir, "_input")
-    lines.write.mode("overwrite").parquet(os.path.join(staged, "access_lines.parquet"))
-    jobs.run_access_log_ingest(spark, staged, ingest_dir)
+    jobs.ingest_lines(lines, ingest_dir)
 
     store = spark.read.parquet(os.path.join(ingest_dir, "typed")).select("source_file", "offset", "line")
     report = spark.read.parquet(os.path.join(ingest_dir, "report"))

@@ -37,6 +37,11 @@ REPORT_COLUMNS = ["source_file", "lines", "general", "strict", "loose", "quarant
 
 
 def run_access_log_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Ingest the ``access_lines`` table of ``input_dir``; see ``ingest_lines``."""
+    return ingest_lines(read_access_lines(spark, input_dir), output_dir)
+
+
+def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Validate and type every log line, store them by file day, quarantine
     the unusable ones and report per file.
 
@@ -46,7 +51,7 @@ def run_access_log_ingest(spark: SparkSession, input_dir: str, output_dir: str)
     included).  Day partitions are replaced whole, so a re-run or a resumed
     run stores each line once.
     """
-    lines = read_access_lines(spark, input_dir)
+    spark = lines.sparkSession
     parsed = unique_lines(
         parse_lines(lines).withColumn("file_day", file_day(F.col("source_file")))
     ).persist()
