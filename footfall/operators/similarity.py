@@ -319,3 +319,33 @@ WEIGHTED_CTE = NAME_TOKENS_CTE + r""", wsize AS (
 """
 
 WEIGHTED_DICE_NAME_JOIN_SQL = WEIGHTED_CTE + "SELECT left_id, right_id, distance FROM wdist WHERE distance <= 0.3"
+
+COMPANY_NAME_LINKAGE_SQL = r"""
+WITH named AS (
+  SELECT name_id AS id, source, regexp_replace(name, ' +$', '') AS stripped FROM company_names WHERE name IS NOT NULL
+), toks AS (
+  SELECT id, source, CASE WHEN stripped = '' THEN []::VARCHAR[] ELSE string_split(stripped, ' ') END AS tokens
+  FROM named
+), occ AS (
+  SELECT id, source, unnest(tokens) AS token,
+         regexp_replace(unnest(tokens), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS trimmed
+  FROM toks
+), weights AS (
+  SELECT trimmed AS token, 1.0 / (ln(count(*)) + 1.0) AS weight FROM occ GROUP BY 1
+), wsize AS (
+  SELECT o.id, sum(CAST(coalesce(w.weight, 1.0) AS DECIMAL(18, 15))) AS ws
+  FROM occ o LEFT JOIN weights w ON w.token = o.trimmed GROUP BY o.id
+), dtok AS (
+  SELECT DISTINCT id, source, token, trimmed FROM occ
+), pairs AS (
+  SELECT a.id AS signup_id, b.id AS registry_id, sum(CAST(coalesce(w.weight, 1.0) AS DECIMAL(18, 15))) AS wi
+  FROM dtok a JOIN dtok b ON a.token = b.token AND a.source = 'signup' AND b.source = 'registry'
+  LEFT JOIN weights w ON w.token = a.trimmed
+  GROUP BY ALL
+), dist AS (
+  SELECT p.signup_id, p.registry_id, 1.0 - CAST(2 * p.wi AS DOUBLE) / CAST(x.ws + y.ws AS DOUBLE) AS distance
+  FROM pairs p JOIN wsize x ON x.id = p.signup_id JOIN wsize y ON y.id = p.registry_id
+)
+SELECT signup_id, arg_min(registry_id, (distance, registry_id)) AS registry_id, min(distance) AS distance
+FROM dist WHERE distance <= 0.3 GROUP BY signup_id
+"""
