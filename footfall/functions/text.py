@@ -17,7 +17,9 @@ _TRIM_CLASS = r"[\x00-\x20]"
 
 def strip_trailing(col: Column, sep: str) -> Column:
     """Remove every trailing occurrence of the single character ``sep``."""
-    return F.regexp_replace(col, _escape(sep) + r"+\z", "")
+    if len(sep) != 1:
+        raise ValueError("separator must be one character")
+    return F.rtrim(col, F.lit(sep))
 
 
 def split_keep_inner(col: Column, sep: str) -> Column:

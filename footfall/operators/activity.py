@@ -95,24 +95,25 @@ def classify_customers(hourly: DataFrame, periods: Column, min_per_period: int =
     ``(app, corp_id, clicks, reason)`` rows.
     """
     day_active = (
-        ((F.col("hours") >= 2) & (F.col("top") >= multi_hour_min))
-        | ((F.col("hours") == 1) & (F.col("top") >= single_hour_min))
+        F.col("day").isNotNull()
+        & (((F.col("hours") >= 2) & (F.col("top") >= multi_hour_min))
+           | ((F.col("hours") == 1) & (F.col("top") >= single_hour_min)))
     )
+    # One chain of aggregates, hour -> day -> customer, so the histogram is
+    # computed once; the NULL-day group carries clicks without a stated day.
     days = (
-        hourly.where(F.col("day").isNotNull())
-        .groupBy("app", "corp_id", "day")
-        .agg(F.count(F.lit(1)).alias("hours"), F.max("clicks").alias("top"))
+        hourly.groupBy("app", "corp_id", "day")
+        .agg(F.count(F.lit(1)).alias("hours"), F.max("clicks").alias("top"), F.sum("clicks").alias("clicks"))
     )
-    active = days.groupBy("app", "corp_id").agg(F.bool_or(day_active).alias("active"))
-    totals = hourly.groupBy("app", "corp_id").agg(F.sum("clicks").cast("long").alias("clicks"))
+    customers = days.groupBy("app", "corp_id").agg(
+        F.sum("clicks").cast("long").alias("clicks"), F.bool_or(day_active).alias("active"))
     reason = (
         F.when(F.col("clicks") < F.lit(min_per_period) * periods, F.lit("low_volume"))
-        .when(F.coalesce(F.col("active"), F.lit(False)), F.lit(None).cast("string"))
+        .when(F.col("active"), F.lit(None).cast("string"))
         .otherwise(F.lit("no_active_day"))
     )
     return (
-        totals.join(active, ["app", "corp_id"], "left")
-        .select("app", "corp_id", "clicks", reason.alias("reason"))
+        customers.select("app", "corp_id", "clicks", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -69,7 +69,10 @@ def parse_lines(access_lines: DataFrame) -> DataFrame:
     fields = split_keep_inner(F.col("line"), "\t")
     staged = (
         access_lines.where(F.col("offset") != 0)
-        .select("source_file", "offset", "line", fields.alias("_fields"))
+        # The split runs inside a one-row generator: filters on the parsed
+        # columns cannot be pushed below it, so each line is split once
+        # instead of once per reference in a pushed-down filter.
+        .select("source_file", "offset", "line", F.inline(F.array(F.struct(fields.alias("_fields")))))
         .select(
             "source_file", "offset", "line",
             F.size("_fields").alias("n_fields"),
@@ -99,8 +102,14 @@ def parse_lines(access_lines: DataFrame) -> DataFrame:
 
 
 def unique_lines(df: DataFrame) -> DataFrame:
-    """Keep each physical line (``source_file``, ``offset``) once."""
-    return df.dropDuplicates(["source_file", "offset"])
+    """Keep each physical line (``source_file``, ``offset``) once.
+
+    ``df`` must hold ``source_file`` and ``offset`` and otherwise only values
+    computed from the line.  Copies of a physical line are identical, so their
+    projected rows are too, and a plain ``distinct`` removes them: a hash
+    aggregate on the row, with map-side partial aggregation, and no sort.
+    """
+    return df.distinct()
 
 
 def parse_access_lines(access_lines: DataFrame) -> DataFrame:

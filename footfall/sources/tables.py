@@ -56,8 +56,22 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large log arrives as many files and row groups and scans in parallel as
+    it is; a single file with one row group would scan, and be parsed, in one
+    task.  Only then are the raw rows dealt out round-robin, a cheap shuffle of
+    a small input, so parsing uses every core.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "access_lines", ACCESS_LINES_SCHEMA)
+    return spread(_read(spark, data_dir, "access_lines", ACCESS_LINES_SCHEMA))
 
 
 def read_corp_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
