@@ -76,10 +76,37 @@ def click_counts(product_events: DataFrame, category_events: DataFrame) -> DataF
     )
 
 
+def click_events(access_lines: DataFrame, product_path: str = PRODUCT_PATH,
+                 category_path: str = CATEGORY_PATH) -> DataFrame:
+    """Product and category clicks from one scan: ``(corp_id, product_id, parent_id)``
+    with exactly one of the two ids set.
+
+    Both kinds of request are parsed and freed of copies together, then each
+    line yields its tokens (product ids) or its one category id.
+    """
+    requests = unique_lines(
+        parse_lines(access_lines)
+        .where(F.col("is_strict") & F.col("path").isin(product_path, category_path))
+        .select("source_file", "offset", "corp_id", "path", "args")
+    )
+    is_product = F.col("path") == product_path
+    ids = F.when(is_product, F.split(F.translate(_inner_args(), '"', ""), ",", -1)).otherwise(
+        F.array(F.regexp_extract(_inner_args(), r"^[^:]*:([^,]*),", 1)))
+    return (
+        requests.select("corp_id", is_product.alias("is_product"), F.explode(ids).alias("id"))
+        .where(~is_null_marker(F.col("id")))
+        .select("corp_id", F.when(F.col("is_product"), F.col("id")).alias("product_id"),
+                F.when(~F.col("is_product"), F.col("id")).alias("parent_id"))
+    )
+
+
 def click_counts_from_log(access_lines: DataFrame, product_path: str = PRODUCT_PATH,
                           category_path: str = CATEGORY_PATH) -> DataFrame:
-    return click_counts(product_click_events(access_lines, product_path),
-                        category_click_events(access_lines, category_path))
+    """Clicks per (customer, product) and per (customer, category) from the log."""
+    return (
+        click_events(access_lines, product_path, category_path)
+        .groupBy("corp_id", "product_id", "parent_id").agg(F.count(F.lit(1)).alias("clicks"))
+    )
 
 
 def normalized_subscriptions(subscriptions: DataFrame) -> DataFrame:
@@ -133,10 +160,25 @@ def combine_scores(scored: DataFrame) -> DataFrame:
 
 def interest_scores(access_lines: DataFrame, subscriptions: DataFrame, direct_weight: int = 5,
                     product_path: str = PRODUCT_PATH, category_path: str = CATEGORY_PATH) -> DataFrame:
-    """From raw log lines and the subscription table to interest scores."""
+    """From raw log lines and the subscription table to interest scores.
+
+    The same result as attaching subscriptions, scoring and combining, in one
+    plan: direct rows come from the product counts, and inherited rows from an
+    inner join of the subscriptions with the category counts, which also keeps
+    only subscriptions whose category was clicked.
+    """
     counts = click_counts_from_log(access_lines, product_path, category_path)
-    attached = attach_subscriptions(counts, normalized_subscriptions(subscriptions))
-    return combine_scores(score_clicks(attached, direct_weight))
+    direct = (
+        counts.where(F.col("product_id").isNotNull())
+        .select("corp_id", "product_id", (F.col("clicks") * F.lit(direct_weight)).cast("long").alias("score"))
+    )
+    inherited = (
+        normalized_subscriptions(subscriptions).where(F.col("parent_id").isNotNull())
+        .join(_category_rows(counts).select("corp_id", "parent_id", F.col("clicks").alias("score")),
+              ["corp_id", "parent_id"])
+        .select("corp_id", "product_id", "score")
+    )
+    return combine_scores(direct.unionByName(inherited))
 
 
 # DuckDB statements of the same rules, over ``access_lines`` and

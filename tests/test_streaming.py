@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -12,10 +13,12 @@ from footfall.sources.tables import read_access_lines, read_corp_subscriptions,
 from footfall.streaming import streams
 
 
-def _write_files(table, folder, names, tag):
-    for name in names:
-        part = table.filter(pc.equal(table["source_file"], name))
-        pq.write_table(part, os.path.join(folder, f"{tag}-{name}.parquet"))
+def _write_files(table, folder, names, tag, per_file=7):
+    """One Parquet file per group of ``per_file`` daily log files."""
+    for start in range(0, len(names), per_file):
+        group = names[start:start + per_file]
+        part = table.filter(pc.is_in(table["source_file"], value_set=pa.array(group)))
+        pq.write_table(part, os.path.join(folder, f"{tag}-{start:03d}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +39,7 @@ def arrivals(small, tmp_dir):
 
     def second():
         _write_files(table, source, second_round, "b")
-        _write_files(table, source, [names[0]], "again")
+        _write_files(table, source, names[:1], "again")
 
     _write_files(table, source, first_round, "a")
     return source, second
