@@ -239,3 +239,6 @@ NORMALIZED_SUBSCRIPTIONS_SQL = INTEREST_CTE + "SELECT corp_id, product_id, paren
 ATTACH_SUBSCRIPTIONS_SQL = INTEREST_CTE + "SELECT corp_id, product_id, parent_id, clicks FROM attached"
 SCORE_CLICKS_SQL = INTEREST_CTE + "SELECT corp_id, product_id, CAST(score AS BIGINT) AS score FROM scored"
 INTEREST_SCORES_SQL = INTEREST_CTE + "SELECT corp_id, product_id, score FROM interest_scores"
+SCORES_TSV_EXPORT_SQL = INTEREST_CTE + """
+SELECT corp_id || chr(9) || product_id || chr(9) || CAST(score AS VARCHAR) AS line FROM interest_scores
+"""

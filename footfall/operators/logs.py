@@ -247,3 +247,20 @@ SELECT source_file, "offset", {FILE_DAY_SQL} AS file_day, ts,
 FROM parsed
 WHERE ts IS NOT NULL AND CAST(ts AS DATE) <> {FILE_DAY_SQL}
 """
+
+ACCESS_LOG_INGEST_REPORT_SQL = PARSED_LINES_CTE + f"""
+, files AS (SELECT DISTINCT source_file FROM access_lines)
+SELECT f.source_file,
+       CAST(count(p."offset") AS BIGINT) AS lines,
+       CAST(coalesce(sum(CASE WHEN p.is_general THEN 1 ELSE 0 END), 0) AS BIGINT) AS general,
+       CAST(coalesce(sum(CASE WHEN p.is_strict THEN 1 ELSE 0 END), 0) AS BIGINT) AS strict,
+       CAST(coalesce(sum(CASE WHEN p.is_loose THEN 1 ELSE 0 END), 0) AS BIGINT) AS loose,
+       CAST(coalesce(sum(CASE WHEN NOT (p.is_general OR p.is_strict OR p.is_loose) THEN 1 ELSE 0 END), 0)
+            AS BIGINT) AS quarantined,
+       CAST(coalesce(sum(CASE WHEN p."offset" IS NOT NULL AND p.ts IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
+            AS null_ts,
+       CAST(coalesce(sum(CASE WHEN p.ts IS NOT NULL AND CAST(p.ts AS DATE) <> {FILE_DAY_SQL.replace("source_file", "f.source_file")}
+                              THEN 1 ELSE 0 END), 0) AS BIGINT) AS off_day
+FROM files f LEFT JOIN parsed p ON p.source_file = f.source_file
+GROUP BY f.source_file
+"""
