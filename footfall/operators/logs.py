@@ -112,9 +112,18 @@ def unique_lines(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def unique_raw_lines(access_lines: DataFrame) -> DataFrame:
+    """The non-header physical lines, each once, before parsing.
+
+    For outputs that keep nearly every parsed column, shuffling the raw line
+    moves about half the bytes of shuffling its parsed fields.
+    """
+    return unique_lines(access_lines.where(F.col("offset") != 0).select("source_file", "offset", "line"))
+
+
 def parse_access_lines(access_lines: DataFrame) -> DataFrame:
     """One typed row per physical non-header line, flagged by the three rules."""
-    return unique_lines(parse_lines(access_lines).select(*PARSED_COLUMNS))
+    return parse_lines(unique_raw_lines(access_lines)).select(*PARSED_COLUMNS)
 
 
 def request_shapes(access_lines: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.timefmt import file_day
-from footfall.operators import activity, interest, recommend, search, similarity, traffic
-from footfall.operators.logs import parse_lines, unique_lines
+from footfall.operators import activity, interest, logs, recommend, search, similarity, traffic
+from footfall.operators.logs import parse_lines, unique_raw_lines
 from footfall.session import materialize, scratch_path
 from footfall.sources import sinks
 from footfall.sources.tables import (
@@ -52,8 +52,8 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     run stores each line once.
     """
     spark = lines.sparkSession
-    parsed = unique_lines(
-        parse_lines(lines).withColumn("file_day", file_day(F.col("source_file")))
+    parsed = (
+        parse_lines(unique_raw_lines(lines)).withColumn("file_day", file_day(F.col("source_file")))
     ).persist()
     usable = F.col("is_general") | F.col("is_strict") | F.col("is_loose")
     typed_path = os.path.join(output_dir, "typed")
@@ -102,6 +102,17 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
 def access_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_access_log_ingest(spark, data_dir, scratch_path(spark, "ingest"))
 
+
+def run_quarantined_lines(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write the lines that no job can use, with file, offset and field count,
+    as the table ``quarantined/``; usable lines are left out."""
+    quarantined = logs.quarantined_lines(read_access_lines(spark, input_dir))
+    return _write_table(quarantined, os.path.join(output_dir, "quarantined"))
+
+
+def quarantined_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_quarantined_lines(spark, data_dir, scratch_path(spark, "quarantined"))
+
 # ------------------------------------------------------------------ traffic
 
 

@@ -13,18 +13,22 @@ def write_by_day(df: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite makes the write idempotent per day: running it
     again, or after a stopped run, leaves each day's lines stored once, and
-    days not in ``df`` are untouched.  Rows are not gathered per day first:
-    every task writes its own files for the days it holds, so one large day
-    never lands in a single task.
+    days not in ``df`` are untouched.  The rebalance hint lets adaptive
+    execution size the output: a large day is split over many tasks and small
+    days are coalesced, so files come out near the advisory partition size and
+    no day lands in a single task.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", "file_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_day").parquet(path))
 
 
 def write_by_app(df: DataFrame, path: str) -> None:
-    """Write one Parquet folder per app; the escaped app value names the folder."""
-    df.write.mode("overwrite").partitionBy("app").parquet(path)
+    """Write one Parquet folder per app; the escaped app value names the folder.
+
+    Rebalanced like ``write_by_day``, so a large app is split over many tasks.
+    """
+    df.hint("rebalance", "app").write.mode("overwrite").partitionBy("app").parquet(path)
 
 
 def tsv_line(df: DataFrame, columns: Sequence[str]) -> DataFrame:
