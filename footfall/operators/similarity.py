@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from footfall.operators.skew import HOT_KEY_ROWS, hot_key_join
+
 # Slack on the prefix bound so rounding can only widen a prefix, never cut it.
 _BOUND_SLACK = 1e-9
 # Token weights are summed as decimals with 15 places.
@@ -63,7 +65,8 @@ def weights_of_tokens(tokens: DataFrame) -> DataFrame:
     )
 
 
-def prefix_filter_pairs(items_left: DataFrame, items_right: DataFrame | None, overlap_fraction: float) -> DataFrame:
+def prefix_filter_pairs(items_left: DataFrame, items_right: DataFrame | None, overlap_fraction: float,
+                        hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Exact overlaps of the pairs that can reach a similarity threshold.
 
     Both inputs hold ``(id, token, w, size, rarity)``, one row per distinct
@@ -98,7 +101,7 @@ def prefix_filter_pairs(items_left: DataFrame, items_right: DataFrame | None, ov
     if self_join:
         fits = fits & (F.col("left_id") < F.col("right_id"))
     candidates = (
-        pl.join(pr, "token").where(fits)
+        hot_key_join(pl, pr, "token", hot_rows).where(fits)
         .select("left_id", "right_id", "left_size", "right_size").distinct()
     )
     il = items_left.select(F.col("id").alias("left_id"), "token", "w")
@@ -155,13 +158,17 @@ def _sides(left: DataFrame, right: DataFrame | None, id_col: str, text_col: str)
 
 
 def token_overlap(left: DataFrame, right: DataFrame | None = None, id_col: str = "name_id",
-                  text_col: str = "name") -> DataFrame:
-    """Every pair sharing a token, with its distinct shared tokens, sorted."""
+                  text_col: str = "name", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every pair sharing a token, with its distinct shared tokens, sorted.
+
+    The output itself holds every pair behind a common token; the join spreads
+    each hot token's pairs over many tasks.
+    """
     lt, rt, _ = _sides(left, right, id_col, text_col)
     rt = lt if rt is None else rt
     lo = lt.select(F.col("id").alias("left_id"), F.explode(F.array_distinct("tokens")).alias("token"))
     ro = rt.select(F.col("id").alias("right_id"), F.explode(F.array_distinct("tokens")).alias("token"))
-    pairs = lo.join(ro, "token")
+    pairs = hot_key_join(lo, ro, "token", hot_rows)
     if right is None:
         pairs = pairs.where(F.col("left_id") < F.col("right_id"))
     return (
@@ -171,7 +178,7 @@ def token_overlap(left: DataFrame, right: DataFrame | None = None, id_col: str =
     )
 
 
-def _count_join(left, right, id_col, text_col, max_distance, distinct, kind):
+def _count_join(left, right, id_col, text_col, max_distance, distinct, kind, hot_rows=HOT_KEY_ROWS):
     if not 0 <= max_distance < 1:
         raise ValueError("max_distance must be in [0, 1)")
     t = 1.0 - max_distance
@@ -181,7 +188,7 @@ def _count_join(left, right, id_col, text_col, max_distance, distinct, kind):
     size = F.size(F.array_distinct("tokens")) if distinct else F.size("tokens")
     il = _distinct_items(lt, size, None, rarity)
     ir = None if rt is None else _distinct_items(rt, size, None, rarity)
-    pairs = prefix_filter_pairs(il, ir, fraction)
+    pairs = prefix_filter_pairs(il, ir, fraction, hot_rows)
     s, u, i = (F.col("left_size").cast("double"), F.col("right_size").cast("double"), F.col("i").cast("double"))
     if kind == "jaccard":
         distance = F.lit(1.0) - i / (s + u - i)
@@ -194,24 +201,26 @@ def _count_join(left, right, id_col, text_col, max_distance, distinct, kind):
 
 
 def jaccard_join(left: DataFrame, right: DataFrame | None = None, *, max_distance: float = 0.3,
-                 distinct: bool = False, id_col: str = "name_id", text_col: str = "name") -> DataFrame:
+                 distinct: bool = False, id_col: str = "name_id", text_col: str = "name",
+              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Pairs with ``1 - i / (s + t - i) <= max_distance``.
 
     ``s`` and ``t`` count tokens with repeats unless ``distinct``; ``i`` counts
     distinct shared tokens.
     """
-    return _count_join(left, right, id_col, text_col, max_distance, distinct, "jaccard")
+    return _count_join(left, right, id_col, text_col, max_distance, distinct, "jaccard", hot_rows)
 
 
 def dice_join(left: DataFrame, right: DataFrame | None = None, *, max_distance: float = 0.3,
-              distinct: bool = False, id_col: str = "name_id", text_col: str = "name") -> DataFrame:
+              distinct: bool = False, id_col: str = "name_id", text_col: str = "name",
+              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Pairs with ``1 - 2i / (s + t) <= max_distance``."""
-    return _count_join(left, right, id_col, text_col, max_distance, distinct, "dice")
+    return _count_join(left, right, id_col, text_col, max_distance, distinct, "dice", hot_rows)
 
 
 def weighted_dice_join(left: DataFrame, right: DataFrame | None = None, *, max_distance: float = 0.3,
                        weights: DataFrame | None = None, id_col: str = "name_id",
-                       text_col: str = "name") -> DataFrame:
+                       text_col: str = "name", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Pairs with ``1 - 2 Wi / (Ws + Wt) <= max_distance``.
 
     Token weights come from ``weights`` (by default ``token_weights`` over both
@@ -231,7 +240,7 @@ def weighted_dice_join(left: DataFrame, right: DataFrame | None = None, *, max_d
         sized = tok.join(_weighted_size(tok, weights), "id", "left")
         return _distinct_items(sized, F.coalesce("wsize", F.lit(0).cast(_FIXED_WEIGHT)), weights, rarity)
 
-    pairs = prefix_filter_pairs(items(lt), None if rt is None else items(rt), t / (2.0 - t))
+    pairs = prefix_filter_pairs(items(lt), None if rt is None else items(rt), t / (2.0 - t), hot_rows)
     total = (F.col("left_size") + F.col("right_size")).cast("double")
     distance = F.lit(1.0) - (F.col("wi") * F.lit(2)).cast("double") / total
     return (

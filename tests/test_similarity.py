@@ -5,6 +5,8 @@ import random
 
 import pytest
 
+from conftest import rows_of
+
 from footfall.operators import similarity
 
 NAMES = "name_id bigint, name string"
@@ -104,3 +106,21 @@ def test_left_right_join_and_best_match(spark):
     pairs = similarity.weighted_dice_join(left, right, max_distance=0.3)
     best = [tuple(r) for r in similarity.best_matches(pairs, "signup_id", "registry_id").collect()]
     assert best == [(1, 10, 0.0)]
+
+
+def test_hot_tokens_spread_without_changing_results(spark):
+    rng = random.Random(5)
+    # Made-up names where one token is in every name, so it is hot even at
+    # this size once the hot-key limit is set low.
+    rows = [(i, "STEEL " + " ".join(rng.choice("ABCDEFG") for _ in range(rng.randint(0, 3)))) for i in range(80)]
+    names = _names(spark, rows)
+    for fn in (similarity.token_overlap, lambda n, **k: similarity.jaccard_join(n, max_distance=0.5, **k),
+               lambda n, **k: similarity.weighted_dice_join(n, max_distance=0.5, **k)):
+        assert rows_of(fn(names, hot_rows=3).collect()) == rows_of(fn(names).collect())
+
+
+def test_hot_keys_are_bounded(spark):
+    from footfall.operators.skew import hot_keys
+    df = spark.range(5000).selectExpr("CAST(id % 7 AS string) AS k", "id")
+    assert hot_keys(df, "k", min_rows=1).count() == 7
+    assert hot_keys(df, "k", min_rows=10000).count() == 0
