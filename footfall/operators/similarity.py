@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from footfall.operators.skew import HOT_KEY_ROWS, hot_key_join
+from footfall.session import materialize
 
 # Slack on the prefix bound so rounding can only widen a prefix, never cut it.
 _BOUND_SLACK = 1e-9
@@ -92,8 +93,12 @@ def prefix_filter_pairs(items_left: DataFrame, items_right: DataFrame | None, ov
             .select("id", "token", "size")
         )
 
-    pl = prefix(items_left).select(F.col("id").alias("left_id"), "token", F.col("size").alias("left_size"))
-    pr = prefix(items_right).select(F.col("id").alias("right_id"), "token", F.col("size").alias("right_size"))
+    # The prefixes feed both join sides and the hot-token count, so they are
+    # computed once and checkpointed.
+    left_prefix = materialize(prefix(items_left))
+    right_prefix = left_prefix if self_join else materialize(prefix(items_right))
+    pl = left_prefix.select(F.col("id").alias("left_id"), "token", F.col("size").alias("left_size"))
+    pr = right_prefix.select(F.col("id").alias("right_id"), "token", F.col("size").alias("right_size"))
     # A match needs its overlap, which is at most either size, to reach the
     # fraction of both sizes; this prunes pairs of very unequal size.
     fits = ((F.col("right_size").cast("double") >= F.col("left_size").cast("double") * bound)
@@ -166,8 +171,11 @@ def token_overlap(left: DataFrame, right: DataFrame | None = None, id_col: str =
     """
     lt, rt, _ = _sides(left, right, id_col, text_col)
     rt = lt if rt is None else rt
-    lo = lt.select(F.col("id").alias("left_id"), F.explode(F.array_distinct("tokens")).alias("token"))
-    ro = rt.select(F.col("id").alias("right_id"), F.explode(F.array_distinct("tokens")).alias("token"))
+    left_tokens = materialize(lt.select("id", F.explode(F.array_distinct("tokens")).alias("token")))
+    right_tokens = left_tokens if right is None else materialize(
+        rt.select("id", F.explode(F.array_distinct("tokens")).alias("token")))
+    lo = left_tokens.select(F.col("id").alias("left_id"), "token")
+    ro = right_tokens.select(F.col("id").alias("right_id"), "token")
     pairs = hot_key_join(lo, ro, "token", hot_rows)
     if right is None:
         pairs = pairs.where(F.col("left_id") < F.col("right_id"))

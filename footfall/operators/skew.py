@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 # A key is hot when its left side holds more than this many rows, or more than
 # a thousandth of all left rows, whichever is larger.  Hence there are never
-# more than a thousand hot keys, and their table is safe to broadcast.
+# more than a thousand hot keys, and their list is safe to bring to the driver.
 HOT_KEY_ROWS = 20000
 _HOT_SHARE = 1000
 
 
 def hot_keys(left: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``(key, _buckets)`` for the hot keys of ``left``: at most a thousand rows."""
+    """``(key, _buckets)`` for the hot keys of ``left``: at most a thousand rows,
+    each key split into as many buckets as it holds multiples of the limit."""
     total = left.select(F.count(F.lit(1))).scalar()
     limit = F.greatest(F.lit(min_rows).cast("double"), total / F.lit(_HOT_SHARE))
     return (
@@ -38,20 +39,18 @@ def hot_key_join(left: DataFrame, right: DataFrame, key: str, min_rows: int = HO
                  salt_columns: Sequence[str] | None = None) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``key``, hot keys spread out.
 
-    ``salt_columns`` (default: all of ``left``'s columns) pick a left row's
-    bucket; they must not repeat between two left rows that should both join.
+    The hot keys, at most a thousand by construction, are fetched first and
+    written into the plan as a literal map from key to bucket count; when
+    there are none the join is a plain equi-join.  ``salt_columns`` (default:
+    all of ``left``'s columns) pick a left row's bucket; they must differ
+    between two left rows that should both join.
     """
-    hot = F.broadcast(hot_keys(left, key, min_rows))
+    hot = {row[key]: row["_buckets"] for row in hot_keys(left, key, min_rows).collect()}
+    if not hot:
+        return left.join(right, key)
+    bucket_map = F.create_map(*[F.lit(v) for k, b in sorted(hot.items()) for v in (k, b)])
+    buckets = F.coalesce(F.try_element_at(bucket_map, F.col(key)), F.lit(1))
     salt = F.xxhash64(*[F.col(c) for c in (salt_columns or left.columns)])
-    dealt = (
-        left.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_buckets").isNull(), F.lit(0))
-                    .otherwise(F.pmod(salt, F.col("_buckets"))).cast("int"))
-        .drop("_buckets")
-    )
-    copied = (
-        right.join(hot, key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
-        .drop("_buckets")
-    )
+    dealt = left.withColumn("_salt", F.pmod(salt, buckets).cast("int"))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
     return dealt.join(copied, [key, "_salt"]).drop("_salt")
