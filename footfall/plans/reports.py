@@ -204,9 +204,13 @@ def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interest_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted interest in unseen products from latent factors, top 10 per customer."""
-    scores = materialize(interest_scores(spark, data_dir))
-    return sketches.factor_recommendations(scores)
+    """Products offered by similar customers, ranked by latent-factor predicted
+    interest, top 10 per customer."""
+    scores, weights = _scores_and_weights(spark, data_dir)
+    similar = materialize(recommend.similar_customers(scores, weights))
+    offers = recommend.recommend_products(similar, recommend.customer_profiles(scores, weights))
+    candidates = offers.select("corp_id", F.explode("products").alias("product_id"))
+    return sketches.factor_recommendations(scores, candidates)
 
 # ------------------------------------------------------------------- search
 
