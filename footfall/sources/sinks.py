@@ -49,3 +49,24 @@ def write_tsv(df: DataFrame, path: str, keys: Sequence[str]) -> None:
         order += [F.octet_length(F.col(key)).asc_nulls_first(), F.col(key).asc_nulls_first()]
     ordered = df.orderBy(*order)
     tsv_line(ordered, df.columns).write.mode("overwrite").text(path)
+
+
+def read_tsv(spark, path: str, schema, min_fields: int | None = None) -> DataFrame:
+    """Read header-less tab-separated text written by ``write_tsv`` or by hand.
+
+    Every field is read as text; the empty string and ``NULL`` in any letter
+    case become NULL, and each column is then cast to its type in ``schema``
+    (a value that does not convert becomes NULL).  Lines with fewer than
+    ``min_fields`` fields (default: all of them) are skipped.
+    """
+    from footfall.functions.text import null_if_marker, split_keep_inner
+
+    names = [f.name for f in schema.fields]
+    need = len(names) if min_fields is None else min_fields
+    lines = spark.read.text(path).select(split_keep_inner(F.col("value"), "\t").alias("_f"))
+    fields = [null_if_marker(F.get("_f", i)) for i in range(len(names))]
+    return (
+        lines.where(F.size("_f") >= need)
+        .select(*[col.try_cast(field.dataType).alias(field.name) if field.dataType.simpleString() != "string"
+                  else col.alias(field.name) for col, field in zip(fields, schema.fields)])
+    )

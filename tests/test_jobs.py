@@ -79,3 +79,28 @@ def test_read_log_files(spark, tmp_dir):
     headers = sorted(r.line for r in rows if r.offset == 0)
     assert headers == ["#header", "/a\t2\t/p\t\t2025-06-02 01:00:00"]
     assert len(rows) == 5 and len({(r.source_file, r.offset) for r in rows}) == 5
+
+
+def test_click_counts_tsv_round_trip(spark, small, tmp_dir):
+    from pyspark.sql import types as T
+
+    from footfall.sources.sinks import read_tsv
+    counts = jobs.run_click_counts(spark, small, tmp_dir)
+    schema = T.StructType([T.StructField("corp_id", T.StringType()), T.StructField("product_id", T.StringType()),
+                           T.StructField("parent_id", T.StringType()), T.StructField("clicks", T.LongType())])
+    back = read_tsv(spark, os.path.join(tmp_dir, "click_counts_tsv"), schema)
+    assert rows_of(back.collect()) == rows_of(counts.collect())
+
+
+def test_read_tsv_markers_and_short_lines(spark, tmp_dir):
+    from pyspark.sql import types as T
+
+    from footfall.sources.sinks import read_tsv
+    path = os.path.join(tmp_dir, "clicks.tsv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("11\t2\tNULL\t3\t2025-06-01\n11\tnull\t1\tx\t2025-06-01\n12\t5\n")
+    schema = T.StructType([T.StructField("corp_id", T.StringType()), T.StructField("product_id", T.StringType()),
+                           T.StructField("parent_id", T.StringType()), T.StructField("clicks", T.LongType()),
+                           T.StructField("click_date", T.DateType())])
+    got = sorted(map(tuple, read_tsv(spark, path, schema).collect()), key=str)
+    assert got == [("11", "2", None, 3, dt.date(2025, 6, 1)), ("11", None, "1", None, dt.date(2025, 6, 1))]
