@@ -78,9 +78,14 @@ def inactive_customers(access_lines: DataFrame, n_periods: int | None = None, mi
     inactive = classify_customers(hourly_clicks(loose), periods, min_per_period, multi_hour_min, single_hour_min)
     if not with_timestamps:
         return inactive
+    # Lines are first counted per time text, map-side, so any customer, the
+    # hottest included, reaches the join with at most one row per distinct
+    # second of the log span; repeats are restored with array_repeat.
+    per_second = loose.groupBy("app", "corp_id", "ts_text").agg(F.count(F.lit(1)).cast("int").alias("n"))
     stamps = (
-        loose.join(inactive.select("app", "corp_id"), ["app", "corp_id"], "left_semi")
-        .groupBy("app", "corp_id").agg(F.sort_array(F.collect_list("ts_text")).alias("timestamps"))
+        per_second.join(inactive.select("app", "corp_id"), ["app", "corp_id"], "left_semi")
+        .groupBy("app", "corp_id")
+        .agg(F.sort_array(F.flatten(F.collect_list(F.array_repeat("ts_text", F.col("n"))))).alias("timestamps"))
     )
     return inactive.join(stamps, ["app", "corp_id"], "left").select(
         "app", "corp_id", "clicks", "reason", "timestamps")
