@@ -1,0 +1,27 @@
+"""Snapshot tables and scan spreading."""
+
+import os
+
+from conftest import rows_of
+from footfall.sources.tables import spread
+from footfall.streaming.snapshots import SnapshotTable
+
+
+def test_replayed_batch_rewrites_same_snapshot(spark, tmp_dir):
+    table = SnapshotTable(spark, os.path.join(tmp_dir, "t"))
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint")
+    table.upsert(first, 0, ["k"])
+    update = spark.createDataFrame([("b", 5), (None, 7)], "k string, v bigint")
+    once = rows_of(table.upsert(update, 1, ["k"]).collect())
+    again = rows_of(table.upsert(update, 1, ["k"]).collect())
+    assert once == again == rows_of([("a", 1), ("b", 5), (None, 7)])
+    assert table.versions() == [0, 1]
+    nulls = spark.createDataFrame([(None, 9)], "k string, v bigint")
+    assert rows_of(table.upsert(nulls, 2, ["k"]).collect()) == rows_of([("a", 1), ("b", 5), (None, 9)])
+
+
+def test_spread_only_widens_narrow_scans(spark):
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(8)
+    assert spread(wide, 4).rdd.getNumPartitions() == 8
