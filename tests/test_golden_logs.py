@@ -118,3 +118,17 @@ def test_inactive_rule(spark):
     assert got == {"1": ("low_volume", 5, 5), "3": ("no_active_day", 6, 6), "5": ("no_active_day", 6, 6)}
     ratio = activity.inactive_ratio_by_app(table, inactive).collect()[0]
     assert (ratio.inactive, ratio.total, ratio.ratio) == (3, 5, 0.6)
+
+
+def test_overlapping_patterns_count_once(lines):
+    both = {r.hour: r.hits for r in traffic.hits_by_hour(lines, ["/m/quote/.*", "/m/.*quote.*"]).collect()}
+    assert both == {8: 2, 12: 1, 13: 1}
+    rows = logs.requests_matching_paths(lines, ["/m/quote/.*", "/m/quote/articles"]).collect()
+    assert len(rows) == 4
+
+
+def test_typed_text_longer_than_prefixes(spark, lines):
+    batch = search.hot_keywords(search.search_requests(lines), dt.datetime(2025, 6, 3, 10))
+    typed = spark.createDataFrame([(1, "steel bar"), (2, " ste"), (3, "螺纹")], "input_id bigint, typed string")
+    hints = {(r.typed, r.rank): r.prefix for r in search.typed_keyword_suggestions(batch, typed).collect()}
+    assert hints == {("螺纹", 1): "螺纹", ("螺纹", 2): "螺纹钢"}
