@@ -1,0 +1,35 @@
+import os
+import random
+import sys
+
+import pytest
+
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
+DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def document_rows(texts, langs=None, sources=None):
+    """Rows of a documents table; a list cycles over its values."""
+    pick = lambda values, i: values[i % len(values)] if values else None
+    return [(i, t, pick(langs, i), pick(sources, i), None if t is None else len(t)) for i, t in enumerate(texts)]
+
+
+@pytest.fixture()
+def make_documents(spark):
+    def make(texts, langs=None, sources=None):
+        return spark.createDataFrame(document_rows(texts, langs, sources), DOCUMENT_COLUMNS)
+    return make
+
+
+@pytest.fixture()
+def prose():
+    """Made-up words in random order."""
+    rng = random.Random(7)
+    syllables = ["ka", "lo", "mi", "ter", "von", "sha", "ri", "pel", "dus", "ne"]
+    vocabulary = ["".join(rng.choice(syllables) for _ in range(rng.randint(1, 4))) for _ in range(400)]
+
+    def write(n, seed):
+        local = random.Random(seed)
+        return [local.choice(vocabulary) for _ in range(n)]
+    return write
