@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,6 +49,30 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(real), counts[offsets]
 
 
+def _read_bytes_as(texts: pa.Array, table: np.ndarray) -> pa.Array:
+    """Texts with each byte replaced by its entry of ``table``."""
+    texts = pa.concat_arrays([pc.fill_null(texts, "")])
+    offsets, data = texts.buffers()[1:]
+    return pa.Array.from_buffers(
+        pa.string(), len(texts), [None, offsets, pa.py_buffer(table[np.frombuffer(data or b"", dtype=np.uint8)])],
+        offset=texts.offset)
+
+
+def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """``split_words`` with A-Z lower-cased and ASCII digits and punctuation read as spaces."""
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    table[[c for c in range(128) if not chr(c).isalpha()]] = 32
+    return split_words(_read_bytes_as(texts, table))
+
+
+def symbol_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like ``split_words``, for the runs of ASCII punctuation between letters, digits and spaces."""
+    table = np.arange(256, dtype=np.uint8)
+    table[[c for c in range(256) if c >= 128 or chr(c).isalnum()]] = 32
+    return split_words(_read_bytes_as(texts, table))
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each non-empty word: the sum of a random value for each byte at its place."""
     if len(words) == 0:
