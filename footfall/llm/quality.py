@@ -175,6 +175,18 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
         predict, "doc_id long, score double, content_score double, page_score double, keep boolean")
 
 
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``score_quality`` keeps, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(train(documents, labels))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [m.table() for m in shared.value.models]
+        for part in slices(batches):
+            yield part.filter(pa.array(sigmoid(shared.value.score(part, tables)[0]) >= KEEP_FROM))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_quality(spark, data_dir: str) -> DataFrame:
     """Quality of all documents."""
     return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
