@@ -162,9 +162,11 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction = THRESHOLD
                 sets = zip(shingle_sets(part.column("text")), shingle_sets(part.column("other")))
                 yield part.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in sets], pa.bool_()))
 
+    # Narrow tables of pairs go to the texts, not the texts to the pairs, while their size allows it.
+    others = texts.join(broadcast_if_small(pairs.select(F.col("b").alias("node")).distinct()), "node")
     return (
-        pairs.join(texts.select(F.col("node").alias("a"), "text"), "a")
-        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
+        texts.withColumnRenamed("node", "a").join(broadcast_if_small(pairs), "a")
+        .join(others.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
         .select("a", "b", "text", "other").mapInArrow(check, "a long, b long")
     )
 
@@ -199,7 +201,7 @@ def near_duplicates(documents: DataFrame, threshold: Fraction = THRESHOLD, star_
         links = []
         for step in range(star_rounds + 1):
             groups = (
-                members.join(labels, "node")
+                members.join(broadcast_if_small(labels), "node")
                 .withColumns({"low": F.min("label").over(by_shingle), "high": F.max("label").over(by_shingle)})
                 .where("low < high")
                 .select("shingle", F.struct("alone", "node", "size", "rest", "label").alias("a"))
@@ -218,7 +220,7 @@ def near_duplicates(documents: DataFrame, threshold: Fraction = THRESHOLD, star_
                            & _may_link("a", "b", threshold))
                     .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
                 )
-            links.append(keep(verified(pairs, texts, threshold), f"links{step}"))
+            links.append(keep(verified(keep(pairs, f"pairs{step}"), texts, threshold), f"links{step}"))
             if step < star_rounds:
                 joined = links[-1].join(labels.select(F.col("node").alias("b"), F.col("label").alias("new")), "b")
                 labels = keep(
