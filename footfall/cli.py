@@ -11,6 +11,7 @@ option is for local runs.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from footfall.plans import daily, jobs
 from footfall.session import build_session
@@ -38,11 +39,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input_dir")
     parser.add_argument("output_dir")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
+    parser.add_argument("--as-of", type=dt.datetime.fromisoformat,
+                        help="keyword-board: score searches up to this time, e.g. 2025-07-01T00:00:00")
     args = parser.parse_args(argv)
+    options = {"as_of": args.as_of} if args.as_of else {}
+    if options and args.job != "keyword-board":
+        parser.error("--as-of is an option of keyword-board")
     if args.master:
         spark = build_session(args.master)
     else:
         from pyspark.sql import SparkSession
         spark = SparkSession.builder.appName(f"footfall-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.input_dir, args.output_dir)
+    result = JOBS[args.job](spark, args.input_dir, args.output_dir, **options)
     print(f"{args.job}: {result.count()} rows written under {args.output_dir}")

@@ -17,6 +17,8 @@ enter a prefix, which keeps hot tokens from producing quadratic candidate sets.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -199,13 +201,13 @@ def _count_join(left, right, id_col, text_col, max_distance, distinct, kind, hot
     pairs = prefix_filter_pairs(il, ir, fraction, hot_rows)
     s, u, i = (F.col("left_size").cast("double"), F.col("right_size").cast("double"), F.col("i").cast("double"))
     if kind == "jaccard":
-        distance = F.lit(1.0) - i / (s + u - i)
+        shared, total = i, s + u - i
     else:
-        distance = F.lit(1.0) - F.lit(2.0) * i / (s + u)
-    return (
-        pairs.select("left_id", "right_id", distance.alias("distance"))
-        .where(F.col("distance") <= F.lit(max_distance))
-    )
+        shared, total = F.lit(2.0) * i, s + u
+    # Whole numbers decide, so a distance of exactly ``max_distance`` counts.
+    limit = Fraction(str(max_distance))
+    near = (total - shared) * limit.denominator <= total * limit.numerator
+    return pairs.where(near).select("left_id", "right_id", (F.lit(1.0) - shared / total).alias("distance"))
 
 
 def jaccard_join(left: DataFrame, right: DataFrame | None = None, *, max_distance: float = 0.3,
@@ -253,7 +255,7 @@ def weighted_dice_join(left: DataFrame, right: DataFrame | None = None, *, max_d
     distance = F.lit(1.0) - (F.col("wi") * F.lit(2)).cast("double") / total
     return (
         pairs.select("left_id", "right_id", distance.alias("distance"))
-        .where(F.col("distance") <= F.lit(max_distance))
+        .where(F.round("distance", 12) <= F.lit(max_distance))
     )
 
 
@@ -304,21 +306,21 @@ JACCARD_NAME_JOIN_SQL = NAME_TOKENS_CTE + """
 SELECT * FROM (
   SELECT o.left_id, o.right_id, 1.0 - o.i / (a.s + b.s - o.i) AS distance
   FROM overlap o JOIN sizes a ON a.id = o.left_id JOIN sizes b ON b.id = o.right_id
-) WHERE distance <= 0.3
+) WHERE round(distance, 12) <= 0.3
 """
 
 JACCARD_NAME_JOIN_DISTINCT_SQL = NAME_TOKENS_CTE + """
 SELECT * FROM (
   SELECT o.left_id, o.right_id, 1.0 - o.i / (a.ds + b.ds - o.i) AS distance
   FROM overlap o JOIN sizes a ON a.id = o.left_id JOIN sizes b ON b.id = o.right_id
-) WHERE distance <= 0.3
+) WHERE round(distance, 12) <= 0.3
 """
 
 DICE_NAME_JOIN_SQL = NAME_TOKENS_CTE + """
 SELECT * FROM (
   SELECT o.left_id, o.right_id, 1.0 - 2.0 * o.i / (a.s + b.s) AS distance
   FROM overlap o JOIN sizes a ON a.id = o.left_id JOIN sizes b ON b.id = o.right_id
-) WHERE distance <= 0.3
+) WHERE round(distance, 12) <= 0.3
 """
 
 WEIGHTED_CTE = NAME_TOKENS_CTE + r""", wsize AS (
@@ -335,7 +337,7 @@ WEIGHTED_CTE = NAME_TOKENS_CTE + r""", wsize AS (
 )
 """
 
-WEIGHTED_DICE_NAME_JOIN_SQL = WEIGHTED_CTE + "SELECT left_id, right_id, distance FROM wdist WHERE distance <= 0.3"
+WEIGHTED_DICE_NAME_JOIN_SQL = WEIGHTED_CTE + "SELECT left_id, right_id, distance FROM wdist WHERE round(distance, 12) <= 0.3"
 
 COMPANY_NAME_LINKAGE_SQL = r"""
 WITH named AS (
@@ -364,5 +366,5 @@ WITH named AS (
   FROM pairs p JOIN wsize x ON x.id = p.signup_id JOIN wsize y ON y.id = p.registry_id
 )
 SELECT signup_id, arg_min(registry_id, (distance, registry_id)) AS registry_id, min(distance) AS distance
-FROM dist WHERE distance <= 0.3 GROUP BY signup_id
+FROM dist WHERE round(distance, 12) <= 0.3 GROUP BY signup_id
 """

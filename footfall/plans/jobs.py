@@ -58,18 +58,17 @@ def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     usable = F.col("is_general") | F.col("is_strict") | F.col("is_loose")
     typed_path = os.path.join(output_dir, "typed")
     quarantine_path = os.path.join(output_dir, "quarantine")
-    sinks.write_by_day(
-        parsed.where(usable).select("source_file", "offset", "line", "app", "corp_id", "path", "args", "ts_text",
-                                    "ts", "is_general", "is_strict", "is_loose", "file_day"),
-        typed_path)
-    sinks.write_by_day(
-        parsed.where(~usable).select("source_file", "offset", "line", F.col("n_fields").cast("int").alias("fields"),
-                                     "ts", "file_day"),
-        quarantine_path)
+    typed = parsed.where(usable).select("source_file", "offset", "line", "app", "corp_id", "path", "args", "ts_text",
+                                        "ts", "is_general", "is_strict", "is_loose", "file_day")
+    quarantined = parsed.where(~usable).select(
+        "source_file", "offset", "line", F.col("n_fields").cast("int").alias("fields"), "ts", "file_day")
+    sinks.write_by_day(typed, typed_path)
+    sinks.write_by_day(quarantined, quarantine_path)
     parsed.unpersist()
 
-    typed = spark.read.parquet(typed_path)
-    quarantined = spark.read.parquet(quarantine_path)
+    # With their schemas given, tables without any row can be read too.
+    typed = spark.read.schema(typed.schema).parquet(typed_path)
+    quarantined = spark.read.schema(quarantined.schema).parquet(quarantine_path)
     off_day = F.col("ts").isNotNull() & (F.to_date("ts") != F.col("file_day"))
 
     def flag(c):
@@ -215,7 +214,7 @@ def run_inactive_customers(spark: SparkSession, input_dir: str, output_dir: str,
     """Inactive customers, written to one folder per app under ``inactive/``.
 
     The folder name carries the app value (escaped, so ``/quotehub`` becomes
-    ``app=%2Fquotehub``) and reads back unchanged.
+    ``app=_%2Fquotehub``) and reads back unchanged.
     """
     inactive = activity.inactive_customers(read_access_lines(spark, input_dir), **rule)
     path = os.path.join(output_dir, "inactive")
@@ -227,7 +226,7 @@ def read_inactive(spark: SparkSession, path: str) -> DataFrame:
     """The per-app inactive-customer folders, with ``app`` as text."""
     return (
         spark.read.schema(INACTIVE_SCHEMA).option("basePath", path).parquet(path)
-        .select("app", "corp_id", "clicks", "reason", "timestamps")
+        .select(sinks.app_of_folder(F.col("app")).alias("app"), "corp_id", "clicks", "reason", "timestamps")
     )
 
 

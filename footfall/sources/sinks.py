@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,11 +26,19 @@ def write_by_day(df: DataFrame, path: str) -> None:
 def write_by_app(df: DataFrame, path: str) -> None:
     """Write one Parquet folder per app; the escaped app value names the folder.
 
-    Rebalanced like ``write_by_day``, so a large app is split over many tasks.
+    An underscore goes before the value, since an empty folder value would read back as
+    NULL; ``app_of_folder`` takes it off.  Rebalanced like ``write_by_day``, so a large app
+    is split over many tasks.
     """
+    df = df.withColumn("app", F.concat(F.lit("_"), "app"))
     df.hint("rebalance", "app").write.mode("overwrite").partitionBy("app").parquet(path)
 
 
+def app_of_folder(value: Column) -> Column:
+    """The app value that ``write_by_app`` put into a folder name."""
+    return F.substring(value, 2, 1 << 30)
+
+
 def tsv_line(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row as one tab-joined line, ``NULL`` for a missing value."""
     return df.select(F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in columns])

@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of
+from helpers import log_table
+
+from footfall.sources import sinks
 from footfall.plans import daily, jobs
 from footfall.sources.textlog import read_log_files
 
@@ -104,3 +107,16 @@ def test_read_tsv_markers_and_short_lines(spark, tmp_dir):
                            T.StructField("click_date", T.DateType())])
     got = sorted(map(tuple, read_tsv(spark, path, schema).collect()), key=str)
     assert got == [("11", "2", None, 3, dt.date(2025, 6, 1)), ("11", None, "1", None, dt.date(2025, 6, 1))]
+
+
+def test_ingest_of_a_file_with_only_its_header(spark, tmp_dir):
+    lines = log_table(spark, {"access_20250601.log": ["# header"]})
+    assert [tuple(r) for r in jobs.ingest_lines(lines, tmp_dir).collect()] == [("access_20250601.log", *[0] * 7)]
+
+
+def test_app_values_survive_folder_names(spark, tmp_dir):
+    apps = ["", "/a b", "%2F", "007", None]
+    rows = [(app, "1", 2, "low_volume", ["t"]) for app in apps]
+    inactive = spark.createDataFrame(rows, "app string, corp_id string, clicks long, reason string, timestamps array<string>")
+    sinks.write_by_app(inactive, tmp_dir)
+    assert {r.app for r in jobs.read_inactive(spark, tmp_dir).collect()} == set(apps)

@@ -124,3 +124,12 @@ def test_hot_keys_are_bounded(spark):
     df = spark.range(5000).selectExpr("CAST(id % 7 AS string) AS k", "id")
     assert hot_keys(df, "k", min_rows=1).count() == 7
     assert hot_keys(df, "k", min_rows=10000).count() == 0
+
+
+def test_distance_of_exactly_the_threshold_counts(spark):
+    names = spark.createDataFrame([(1, "a b c d e f g h i"), (2, "a b c d e f g j")], "name_id long, name string")
+    assert similarity.jaccard_join(names, distinct=True).count() == 1
+    pair = spark.createDataFrame([(1, "a b c d e f g x y z"), (2, "a b c d e f g u v w")], "name_id long, name string")
+    assert [round(r.distance, 9) for r in similarity.dice_join(pair).collect()] == [0.3]
+    equal = spark.createDataFrame([(t, 1, 1.0) for t in "abcdefgxyzuvw"], "token string, freq long, weight double")
+    assert similarity.weighted_dice_join(pair, weights=equal).count() == 1
