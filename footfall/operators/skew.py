@@ -1,56 +1,57 @@
 """Equi-joins that spread hot keys over several tasks.
 
-A join on a key held by ``m`` rows on each side produces ``m * m`` pairs in
-the task that owns the key.  When one key (a common name token, say) holds a
-large share of all rows, that single task would do most of the work.
-``hot_key_join`` finds the hot keys first, deals the left rows of each hot key
-into buckets by a hash of the row, and copies the right rows of that key into
-every bucket, so each pair is still produced exactly once while the work of a
-hot key is shared by many tasks.  Cold keys join as usual.
+A join on a key held by ``m`` left and ``n`` right rows produces ``m * n`` pairs
+in the task that owns the key.  ``hot_key_join`` cuts the rows of such a key into
+parts on both sides and joins each left part with each right part on its own, so
+the pairs of a task stay bounded however common a key is, and each pair is still
+produced exactly once.  Other keys join as usual.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when its left side holds more than this many rows, or more than
-# a thousandth of all left rows, whichever is larger.  Hence there are never
-# more than a thousand hot keys, and their list is safe to bring to the driver.
-HOT_KEY_ROWS = 20000
-_HOT_SHARE = 1000
+from footfall.session import materialize
+
+# The rows of one key that a part holds on either side, so a task gets about
+# 25 million pairs of a key at most.
+HOT_KEY_ROWS = 5000
+# A longer table of hot keys is joined by a shuffle.
+_BROADCAST_KEYS = 1_000_000
+
 
+def hot_keys(left: DataFrame, right: DataFrame, key: str, max_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(key, _left_parts, _right_parts)`` for the keys that both sides hold and
+    that have more than ``max_rows`` rows on one of them."""
+    def parts(rows: str) -> Column:
+        return F.ceil(F.col(rows) / F.lit(max_rows)).cast("int")
 
-def hot_keys(left: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """``(key, _buckets)`` for the hot keys of ``left``: at most a thousand rows,
-    each key split into as many buckets as it holds multiples of the limit."""
-    total = left.select(F.count(F.lit(1))).scalar()
-    limit = F.greatest(F.lit(min_rows).cast("double"), total / F.lit(_HOT_SHARE))
+    lefts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_left_rows"))
+    rights = right.groupBy(key).agg(F.count(F.lit(1)).alias("_right_rows"))
     return (
-        left.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > limit)
-        .select(key, F.ceil(F.col("_rows") / limit).cast("int").alias("_buckets"))
+        lefts.join(rights, key).where(F.greatest("_left_rows", "_right_rows") > max_rows)
+        .select(key, parts("_left_rows").alias("_left_parts"), parts("_right_rows").alias("_right_parts"))
     )
 
 
-def hot_key_join(left: DataFrame, right: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,
-                 salt_columns: Sequence[str] | None = None) -> DataFrame:
+def hot_key_join(left: DataFrame, right: DataFrame, key: str, max_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``key``, hot keys spread out.
 
-    The hot keys, at most a thousand by construction, are fetched first and
-    written into the plan as a literal map from key to bucket count; when
-    there are none the join is a plain equi-join.  ``salt_columns`` (default:
-    all of ``left``'s columns) pick a left row's bucket; they must differ
-    between two left rows that should both join.
+    A hash of the whole row picks its part, so equal rows share one.
     """
-    hot = {row[key]: row["_buckets"] for row in hot_keys(left, key, min_rows).collect()}
-    if not hot:
+    hot = materialize(hot_keys(left, right, key, max_rows))
+    n_hot = hot.count()
+    if n_hot == 0:
         return left.join(right, key)
-    bucket_map = F.create_map(*[F.lit(v) for k, b in sorted(hot.items()) for v in (k, b)])
-    buckets = F.coalesce(F.try_element_at(bucket_map, F.col(key)), F.lit(1))
-    salt = F.xxhash64(*[F.col(c) for c in (salt_columns or left.columns)])
-    dealt = left.withColumn("_salt", F.pmod(salt, buckets).cast("int"))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+    if n_hot <= _BROADCAST_KEYS:
+        hot = F.broadcast(hot)
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own part, once for each part of the other side."""
+        part = F.pmod(F.xxhash64(*df.columns), F.coalesce(f"_{own}_parts", F.lit(1))).cast("int")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(f"_{other}_parts", F.lit(1)) - 1))
+        return df.join(hot, key, "left").select(*df.columns, part.alias(f"_{own}"), copies.alias(f"_{other}"))
+
+    cell = ["_left", "_right"]
+    return dealt(left, "left", "right").join(dealt(right, "right", "left"), [key, *cell]).drop(*cell)

@@ -122,8 +122,21 @@ def test_hot_tokens_spread_without_changing_results(spark):
 def test_hot_keys_are_bounded(spark):
     from footfall.operators.skew import hot_keys
     df = spark.range(5000).selectExpr("CAST(id % 7 AS string) AS k", "id")
-    assert hot_keys(df, "k", min_rows=1).count() == 7
-    assert hot_keys(df, "k", min_rows=10000).count() == 0
+    assert hot_keys(df, df, "k", max_rows=1).count() == 7
+    assert hot_keys(df, df, "k", max_rows=10000).count() == 0
+
+
+def test_hot_keys_are_cut_on_both_sides(spark):
+    from footfall.operators.skew import hot_key_join, hot_keys
+    even = spark.range(2000).selectExpr("CAST(id % 10 AS string) AS k", "id AS a")
+    heavy = spark.range(3000).selectExpr("IF(id < 2900, 'x', CAST(id % 10 AS string)) AS k", "id AS b")
+    few = even.limit(50).selectExpr("IF(a < 3, 'x', k) AS k", "a")
+    for left, right in ((even, even.withColumnRenamed("a", "b")), (few, heavy)):
+        rows = {r.k: (r._left_parts, r._right_parts) for r in hot_keys(left, right, "k", 50).collect()}
+        sizes = [dict(side.groupBy("k").count().collect()) for side in (left, right)]
+        assert all(sizes[side][k] / parts[side] <= 50 for k, parts in rows.items() for side in (0, 1))
+        assert set(rows) == {k for k in sizes[0].keys() & sizes[1].keys() if max(s[k] for s in sizes) > 50}
+        assert rows_of(hot_key_join(left, right, "k", 50).collect()) == rows_of(left.join(right, "k").collect())
 
 
 def test_distance_of_exactly_the_threshold_counts(spark):
