@@ -6,7 +6,8 @@ batch ``b`` is the latest snapshot before ``b`` with those groups replaced.
 Each snapshot is written to its own folder named by the batch id, so when a
 stopped query restarts and replays its last batch, the replay rewrites the
 same folder and nothing is counted twice; readers see only complete
-snapshots, marked by the writer's ``_SUCCESS`` file.
+snapshots, marked by the writer's ``_SUCCESS`` file.  A table removes the
+snapshots that it wrote itself once a few newer ones exist.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "batch="
+# A replayed batch needs the snapshot before it; one more serves readers that have just opened it.
+_KEPT = 3
 
 
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[int] = []
 
     def _filesystem(self):
         jvm = self.spark.sparkContext._jvm
@@ -53,6 +57,11 @@ class SnapshotTable:
     def replace(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Write ``df`` as the whole snapshot of ``batch_id``."""
         df.write.mode("overwrite").parquet(self._folder(batch_id))
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > _KEPT:
+            _, fs = self._filesystem()
+            fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder(self._written.pop(0))), True)
         return self.spark.read.parquet(self._folder(batch_id))
 
     def upsert(self, updates: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:

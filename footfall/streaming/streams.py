@@ -11,7 +11,8 @@ rewrites the same snapshot, so nothing is lost or counted twice.
 Each micro-batch publishes its result as a snapshot table (see
 ``snapshots``).  ``trigger`` defaults to processing everything available and
 stopping, the shape of a scheduled incremental run; pass a processing-time
-trigger to keep the query running.
+trigger to keep the query running.  ``files_per_batch`` bounds the log files that
+a micro-batch takes in.
 """
 
 from __future__ import annotations
@@ -35,13 +36,14 @@ from footfall.sources.tables import (
 from footfall.streaming.snapshots import SnapshotTable
 
 LATENESS_LIMIT_HOURS = 48
+FILES_PER_BATCH = 1000
 
 
-def line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """Access-log lines from the files of ``source``, a few files per batch."""
+def line_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
+    """Access-log lines from the files of ``source``, at most ``files_per_batch`` at a time."""
     return (
         spark.readStream.schema(ACCESS_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+        .option("maxFilesPerTrigger", files_per_batch).parquet(source)
     )
 
 
@@ -70,10 +72,10 @@ def _result(table: SnapshotTable, empty_schema: str) -> DataFrame:
 
 
 def run_hits_by_hour_stream(spark: SparkSession, source: str, output_dir: str,
-                            trigger: dict | None = None) -> DataFrame:
+                            trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Hits per hour of day of general lines with a valid time."""
     counted = (
-        parse_lines(line_stream(spark, source))
+        parse_lines(line_stream(spark, source, files_per_batch))
         .where(F.col("is_general") & F.col("ts").isNotNull())
         .select("source_file", "offset", F.hour("ts").cast("int").alias("hour"))
     )
@@ -85,7 +87,7 @@ def run_hits_by_hour_stream(spark: SparkSession, source: str, output_dir: str,
 
 def run_hourly_hits_by_app_stream(spark: SparkSession, source: str, output_dir: str,
                                   lateness_hours: int = LATENESS_LIMIT_HOURS,
-                                  trigger: dict | None = None) -> DataFrame:
+                                  trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Event-time hourly hits per app.
 
     A line counts when its time is not earlier than ``lateness_hours`` before
@@ -96,7 +98,7 @@ def run_hourly_hits_by_app_stream(spark: SparkSession, source: str, output_dir:
     hour_start = F.try_make_timestamp_ntz(F.year("ts"), F.month("ts"), F.dayofmonth("ts"), F.hour("ts"),
                                           F.lit(0), F.lit(0))
     counted = (
-        parse_lines(line_stream(spark, source))
+        parse_lines(line_stream(spark, source, files_per_batch))
         .where(F.col("is_general") & F.col("ts").isNotNull()
                & (F.col("ts") >= day_start - F.expr(f"INTERVAL {int(lateness_hours)} HOURS")))
         .select("source_file", "offset", "app", hour_start.alias("window_start"))
@@ -108,9 +110,9 @@ def run_hourly_hits_by_app_stream(spark: SparkSession, source: str, output_dir:
 
 
 def run_group_interest_stream(spark: SparkSession, source: str, output_dir: str,
-                              trigger: dict | None = None) -> DataFrame:
+                              trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Searches per customer and group."""
-    counts = search.group_interest(search.search_requests(line_stream(spark, source)))
+    counts = search.group_interest(search.search_requests(line_stream(spark, source, files_per_batch)))
     table = SnapshotTable(spark, os.path.join(output_dir, "group_interest"))
     _run(counts, output_dir, lambda batch, batch_id: table.upsert(batch, batch_id, ["corp_id", "group_id"]), trigger)
     return _result(table, "corp_id string, group_id string, searches bigint")
@@ -118,13 +120,13 @@ def run_group_interest_stream(spark: SparkSession, source: str, output_dir: str,
 
 def run_hot_keyword_board_stream(spark: SparkSession, source: str, board: DataFrame, output_dir: str,
                                  as_of: dt.datetime = search.DEFAULT_AS_OF,
-                                 trigger: dict | None = None) -> DataFrame:
+                                 trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The starting ``board`` plus the prefix scores of all searches so far.
 
     Prefix totals live in the stream's state; each micro-batch publishes a new
     board snapshot under ``board/``.
     """
-    scores = search.hot_keywords(search.search_requests(line_stream(spark, source)), as_of)
+    scores = search.hot_keywords(search.search_requests(line_stream(spark, source, files_per_batch)), as_of)
     totals = SnapshotTable(spark, os.path.join(output_dir, "totals"))
     boards = SnapshotTable(spark, os.path.join(output_dir, "board"))
 
@@ -138,14 +140,15 @@ def run_hot_keyword_board_stream(spark: SparkSession, source: str, board: DataFr
 
 
 def run_interest_scores_stream(spark: SparkSession, source: str, subscriptions: DataFrame, output_dir: str,
-                               direct_weight: int = 5, trigger: dict | None = None) -> DataFrame:
+                               direct_weight: int = 5, trigger: dict | None = None,
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Interest scores kept current against a static subscription table.
 
     Click counts are streaming state.  Each micro-batch recomputes the scores
     of the customers whose counts changed and replaces just those customers'
     rows in the stored scores.
     """
-    counts = interest.click_counts_from_log(line_stream(spark, source))
+    counts = interest.click_counts_from_log(line_stream(spark, source, files_per_batch))
     subs = interest.normalized_subscriptions(subscriptions)
     count_table = SnapshotTable(spark, os.path.join(output_dir, "click_counts"))
     score_table = SnapshotTable(spark, os.path.join(output_dir, "scores"))
@@ -167,14 +170,14 @@ def run_interest_scores_stream(spark: SparkSession, source: str, subscriptions:
 
 def run_inactive_customers_stream(spark: SparkSession, source: str, output_dir: str, min_per_period: int = 3,
                                   multi_hour_min: int = 3, single_hour_min: int = 6,
-                                  trigger: dict | None = None) -> DataFrame:
+                                  trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The inactive-customer list, with F the number of distinct files seen.
 
     One streaming aggregate holds both the files seen (header-only files
     included) and the hourly histogram of loose lines; each micro-batch
     re-applies the rule to the stored histogram.
     """
-    lines = line_stream(spark, source)
+    lines = line_stream(spark, source, files_per_batch)
     none = F.lit(None).cast("string")
     files = lines.select(F.lit("file").alias("kind"), "source_file", none.alias("app"), none.alias("corp_id"),
                          none.alias("day"), none.alias("hour"))
