@@ -3,7 +3,8 @@
     python -m footfall <job> <input_dir> <output_dir> [--master local[8]]
 
 Each job reads its tables from ``input_dir`` and writes under ``output_dir``
-(see ``footfall.plans.jobs`` and ``footfall.plans.daily``).  Under
+(see ``footfall.plans.jobs`` and ``footfall.plans.daily``).  For ``ingest-text``
+the input is a folder or glob of text log files.  Under
 ``spark-submit`` the session comes from the submit configuration; the master
 option is for local runs.
 """
@@ -18,6 +19,7 @@ from footfall.session import build_session
 
 JOBS = {
     "ingest": jobs.run_access_log_ingest,
+    "ingest-text": jobs.run_log_file_ingest,
     "quarantine": jobs.run_quarantined_lines,
     "hits-by-app": jobs.run_hits_by_app,
     "hits-by-hour": jobs.run_hits_by_hour,
@@ -40,11 +42,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output_dir")
     parser.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat,
-                        help="keyword-board: score searches up to this time, e.g. 2025-07-01T00:00:00")
+                        help="keyword-board, daily-refresh: score searches up to this time, e.g. 2025-07-01T00:00:00")
+    parser.add_argument("--day", type=dt.date.fromisoformat,
+                        help="daily-refresh: ingest only this day's file, e.g. 2025-06-30")
     args = parser.parse_args(argv)
-    options = {"as_of": args.as_of} if args.as_of else {}
-    if options and args.job != "keyword-board":
-        parser.error("--as-of is an option of keyword-board")
+    options = {name: value for name in ("as_of", "day") if (value := getattr(args, name)) is not None}
+    if args.as_of and args.job not in ("keyword-board", "daily-refresh"):
+        parser.error("--as-of is an option of keyword-board and daily-refresh")
+    if args.day and args.job != "daily-refresh":
+        parser.error("--day is an option of daily-refresh")
     if args.master:
         spark = build_session(args.master)
     else:

@@ -1,7 +1,6 @@
 """Column expressions shared by the operators."""
 
 from footfall.functions.text import (
-    byte_length_key,
     is_null_marker,
     java_trim,
     null_if_marker,
@@ -11,7 +10,6 @@ from footfall.functions.text import (
 from footfall.functions.timefmt import file_day, parse_log_timestamp
 
 __all__ = [
-    "byte_length_key",
     "file_day",
     "is_null_marker",
     "java_trim",

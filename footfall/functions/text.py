@@ -45,15 +45,6 @@ def null_if_marker(col: Column) -> Column:
     return F.when(col.isNull() | is_null_marker(col), F.lit(None).cast("string")).otherwise(col)
 
 
-def byte_length_key(col: Column) -> Column:
-    """Sort key ordering text by UTF-8 byte length, then by bytes.
-
-    For plain digit ids this is numeric order; it is the key order of the
-    header-less exports.
-    """
-    return F.octet_length(col)
-
-
 def _escape(sep: str) -> str:
     if len(sep) != 1:
         raise ValueError("separator must be one character")

@@ -12,8 +12,9 @@ of daily files in the log:
 Day and hour are cut from the time text as written, so a late line counts on
 the day it states.  The plan aggregates lines into an hourly histogram first
 (map-side partial aggregation shrinks a hot customer to at most 24 rows per
-day), decides on that compact table, and goes back to the lines only for the
-inactive customers' timestamps.
+day) and decides on that compact table.  When the inactive customers' click
+times are wanted, the lines are counted per time text once, and both the
+histogram and the times come from those counts.
 """
 
 from __future__ import annotations
@@ -21,17 +22,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.logs import PARSED_LINES_CTE, parse_lines, unique_lines
+from footfall.operators.logs import PARSED_LINES_CTE, parse_lines, select_lines
 from footfall.operators.traffic import hits_by_app
+from footfall.session import materialize
 
 _DAY_HOUR = r"^([^ ]*) ([^:]*):"
 
 
 def loose_lines(access_lines: DataFrame) -> DataFrame:
     """Physical loose lines with app, customer and time text, each once."""
-    return unique_lines(
-        parse_lines(access_lines).where("is_loose").select("source_file", "offset", "app", "corp_id", "ts_text")
-    )
+    return select_lines(access_lines, "is_loose", "app", "corp_id", "ts_text")
 
 
 def day_of(ts_text: str) -> Column:
@@ -44,12 +44,14 @@ def hour_of(ts_text: str) -> Column:
     return F.when(F.col(ts_text).rlike(_DAY_HOUR), F.regexp_extract(ts_text, _DAY_HOUR, 2))
 
 
-def hourly_clicks(loose: DataFrame) -> DataFrame:
+def hourly_clicks(loose: DataFrame, clicks: Column | None = None) -> DataFrame:
     """Clicks per (app, customer, day, hour); lines without a day and hour
-    form one group with NULL day and hour."""
+    form one group with NULL day and hour.  A row of ``loose`` stands for
+    ``clicks`` lines, by default one."""
     return (
-        loose.select("app", "corp_id", day_of("ts_text").alias("day"), hour_of("ts_text").alias("hour"))
-        .groupBy("app", "corp_id", "day", "hour").agg(F.count(F.lit(1)).alias("clicks"))
+        loose.select("app", "corp_id", day_of("ts_text").alias("day"), hour_of("ts_text").alias("hour"),
+                     (F.lit(1) if clicks is None else clicks).cast("long").alias("n"))
+        .groupBy("app", "corp_id", "day", "hour").agg(F.sum("n").alias("clicks"))
     )
 
 
@@ -75,13 +77,15 @@ def inactive_customers(access_lines: DataFrame, n_periods: int | None = None, mi
     """
     loose = loose_lines(access_lines)
     periods = F.lit(n_periods) if n_periods is not None else file_count(access_lines)
-    inactive = classify_customers(hourly_clicks(loose), periods, min_per_period, multi_hour_min, single_hour_min)
+    limits = (periods, min_per_period, multi_hour_min, single_hour_min)
     if not with_timestamps:
-        return inactive
-    # Lines are first counted per time text, map-side, so any customer, the
-    # hottest included, reaches the join with at most one row per distinct
-    # second of the log span; repeats are restored with array_repeat.
-    per_second = loose.groupBy("app", "corp_id", "ts_text").agg(F.count(F.lit(1)).cast("int").alias("n"))
+        return classify_customers(hourly_clicks(loose), *limits)
+    # The log is parsed and freed of copies once, for this table.  In it any
+    # customer, the hottest included, has at most one row per distinct second of
+    # the log span; repeats are restored with array_repeat.
+    per_second = materialize(
+        loose.groupBy("app", "corp_id", "ts_text").agg(F.count(F.lit(1)).cast("int").alias("n")))
+    inactive = classify_customers(hourly_clicks(per_second, F.col("n")), *limits)
     stamps = (
         per_second.join(inactive.select("app", "corp_id"), ["app", "corp_id"], "left_semi")
         .groupBy("app", "corp_id")

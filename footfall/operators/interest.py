@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import is_null_marker, null_if_marker
-from footfall.operators.logs import CATEGORY_PATH, PARSED_LINES_CTE, PRODUCT_PATH, parse_lines, unique_lines
+from footfall.operators.logs import CATEGORY_PATH, PARSED_LINES_CTE, PRODUCT_PATH, select_lines
 
 CLICK_COUNT_COLUMNS = ["corp_id", "product_id", "parent_id", "clicks"]
 
@@ -30,11 +30,7 @@ def _inner_args():
 
 
 def _strict_requests(access_lines: DataFrame, path: str, *columns: str) -> DataFrame:
-    return unique_lines(
-        parse_lines(access_lines)
-        .where(F.col("is_strict") & (F.col("path") == path))
-        .select("source_file", "offset", *columns)
-    )
+    return select_lines(access_lines, F.col("is_strict") & (F.col("path") == path), *columns)
 
 
 def product_click_events(access_lines: DataFrame, product_path: str = PRODUCT_PATH) -> DataFrame:
@@ -65,17 +61,6 @@ def category_click_events(access_lines: DataFrame, category_path: str = CATEGORY
     )
 
 
-def click_counts(product_events: DataFrame, category_events: DataFrame) -> DataFrame:
-    """Clicks per (customer, product) and per (customer, category) in one table."""
-    products = product_events.select("corp_id", "product_id", F.lit(None).cast("string").alias("parent_id"))
-    categories = category_events.select("corp_id", F.lit(None).cast("string").alias("product_id"), "parent_id")
-    return (
-        products.unionByName(categories)
-        .groupBy("corp_id", "product_id", "parent_id")
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
-
-
 def click_events(access_lines: DataFrame, product_path: str = PRODUCT_PATH,
                  category_path: str = CATEGORY_PATH) -> DataFrame:
     """Product and category clicks from one scan: ``(corp_id, product_id, parent_id)``
@@ -84,11 +69,8 @@ def click_events(access_lines: DataFrame, product_path: str = PRODUCT_PATH,
     Both kinds of request are parsed and freed of copies together, then each
     line yields its tokens (product ids) or its one category id.
     """
-    requests = unique_lines(
-        parse_lines(access_lines)
-        .where(F.col("is_strict") & F.col("path").isin(product_path, category_path))
-        .select("source_file", "offset", "corp_id", "path", "args")
-    )
+    clicks = F.col("is_strict") & F.col("path").isin(product_path, category_path)
+    requests = select_lines(access_lines, clicks, "corp_id", "path", "args")
     is_product = F.col("path") == product_path
     ids = F.when(is_product, F.split(F.translate(_inner_args(), '"', ""), ",", -1)).otherwise(
         F.array(F.regexp_extract(_inner_args(), r"^[^:]*:([^,]*),", 1)))

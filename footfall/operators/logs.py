@@ -107,9 +107,23 @@ def unique_lines(df: DataFrame) -> DataFrame:
     ``df`` must hold ``source_file`` and ``offset`` and otherwise only values
     computed from the line.  Copies of a physical line are identical, so their
     projected rows are too, and a plain ``distinct`` removes them: a hash
-    aggregate on the row, with map-side partial aggregation, and no sort.
+    aggregate on the row, with map-side partial aggregation, and no sort.  A
+    stream must remember every line it has seen, so its state holds the two key
+    columns alone.
     """
-    return df.distinct()
+    return df.dropDuplicates(["source_file", "offset"]) if df.isStreaming else df.distinct()
+
+
+def select_lines(lines: DataFrame, rule: Column | str, *columns: Column | str) -> DataFrame:
+    """``source_file``, ``offset`` and ``columns`` of the lines that pass ``rule``, each line once.
+
+    ``lines`` is the raw log, as a table or a stream, or the typed lines that
+    the ingest stored.  Those are parsed and free of copies, so they are only
+    filtered.
+    """
+    if "is_general" in lines.columns:
+        return lines.where(rule).select("source_file", "offset", *columns)
+    return unique_lines(parse_lines(lines).where(rule).select("source_file", "offset", *columns))
 
 
 def unique_raw_lines(access_lines: DataFrame) -> DataFrame:
@@ -140,11 +154,8 @@ def request_shapes(access_lines: DataFrame) -> DataFrame:
 def requests_matching_paths(access_lines: DataFrame,
                             patterns: Sequence[str] = ("/m/quote/.*", "/m/subscribe/.*")) -> DataFrame:
     """General requests whose whole path matches at least one pattern, once each."""
-    return unique_lines(
-        parse_lines(access_lines)
-        .where(F.col("is_general") & any_full_match(F.col("path"), patterns))
-        .select("source_file", "offset", "app", "corp_id", "path", "ts")
-    )
+    return select_lines(access_lines, F.col("is_general") & any_full_match(F.col("path"), patterns),
+                        "app", "corp_id", "path", "ts")
 
 
 def quarantined_lines(access_lines: DataFrame) -> DataFrame:

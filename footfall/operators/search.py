@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from footfall.functions.text import is_null_marker, java_trim, null_if_marker
-from footfall.operators.logs import PARSED_LINES_CTE, SEARCH_PATH, parse_lines, unique_lines
+from footfall.operators.logs import PARSED_LINES_CTE, SEARCH_PATH, select_lines
 
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 
@@ -28,11 +28,8 @@ def search_requests(access_lines: DataFrame, search_path: str = SEARCH_PATH) ->
     as written; the keyword is token 3 without double quotes and trimmed of
     characters up to U+0020.  Either is NULL when missing, empty or ``null``.
     """
-    requests = unique_lines(
-        parse_lines(access_lines)
-        .where(F.col("is_strict") & (F.col("path") == search_path))
-        .select("source_file", "offset", "corp_id", "args", "ts")
-    )
+    requests = select_lines(access_lines, F.col("is_strict") & (F.col("path") == search_path),
+                            "corp_id", "args", "ts")
     tokens = F.split(F.expr("substring(args, 2, length(args) - 2)"), ",", -1)
     keyword = java_trim(F.translate(F.get(tokens, 3), '"', ""))
     return requests.select(

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.timefmt import file_day
-from footfall.operators.logs import FILE_DAY_SQL, PARSED_LINES_CTE, any_full_match, parse_lines, unique_lines
+from footfall.operators.logs import FILE_DAY_SQL, PARSED_LINES_CTE, any_full_match, select_lines
 
 
 def hits_by_app(access_lines: DataFrame) -> DataFrame:
     """General lines per app, anonymous ones and ones without a valid time included."""
-    general = parse_lines(access_lines).where("is_general").select("source_file", "offset", "app")
-    return unique_lines(general).groupBy("app").agg(F.count(F.lit(1)).alias("hits"))
+    return select_lines(access_lines, "is_general", "app").groupBy("app").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def hits_by_hour(access_lines: DataFrame, patterns: Sequence[str] = (".*",),
@@ -34,21 +33,15 @@ def hits_by_hour(access_lines: DataFrame, patterns: Sequence[str] = (".*",),
     hour = F.hour("ts")
     if noon_as_zero:
         hour = F.when(hour == 12, F.lit(0)).otherwise(hour)
-    counted = (
-        parse_lines(access_lines)
-        .where(F.col("is_general") & F.col("ts").isNotNull() & any_full_match(F.col("path"), patterns))
-        .select("source_file", "offset", hour.cast("int").alias("hour"))
-    )
-    return unique_lines(counted).groupBy("hour").agg(F.count(F.lit(1)).alias("hits"))
+    timed = F.col("is_general") & F.col("ts").isNotNull() & any_full_match(F.col("path"), patterns)
+    counted = select_lines(access_lines, timed, hour.cast("int").alias("hour"))
+    return counted.groupBy("hour").agg(F.count(F.lit(1)).alias("hits"))
 
 
 def daily_hits_by_app(access_lines: DataFrame) -> DataFrame:
     """General lines per (file day, app); a line counts on its file's day."""
-    general = (
-        parse_lines(access_lines).where("is_general")
-        .select("source_file", "offset", file_day(F.col("source_file")).alias("file_day"), "app")
-    )
-    return unique_lines(general).groupBy("file_day", "app").agg(F.count(F.lit(1)).alias("hits"))
+    general = select_lines(access_lines, "is_general", file_day(F.col("source_file")).alias("file_day"), "app")
+    return general.groupBy("file_day", "app").agg(F.count(F.lit(1)).alias("hits"))
 
 
 HITS_BY_APP_SQL = PARSED_LINES_CTE + """

@@ -3,9 +3,10 @@
 It ingests the day into the typed, day-partitioned line store, then refreshes
 every report from that store: traffic, inactive customers, interest scores,
 recommendations and the keyword board.  The store holds each physical line
-once, so the reports read clean lines and only the ingest removes copies.
-Re-running a night replaces that day's partition and rewrites the reports, so
-the outputs are the same.
+once and parsed, so only the ingest parses lines and removes copies; the reports
+read the columns they need.  Re-running a night replaces that day's partition and
+rewrites the reports, so the outputs are the same, and nights run one by one give
+what one run over all their files gives.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ def run_daily_refresh(spark: SparkSession, input_dir: str, output_dir: str, day:
                       as_of: dt.datetime | None = None) -> DataFrame:
     """Ingest ``day`` (default: every file in the input) and refresh all reports.
 
-    ``as_of`` for the keyword board defaults to midnight after the latest file
-    day ingested.  Returns one row per written output with its row count.
+    The reports cover every day ingested so far.  ``as_of`` for the keyword
+    board defaults to midnight after the latest of them.  Returns one row per
+    written output with its row count.
     """
     lines = read_access_lines(spark, input_dir)
     if day is not None:
@@ -37,11 +39,10 @@ def run_daily_refresh(spark: SparkSession, input_dir: str, output_dir: str, day:
     ingest_dir = os.path.join(output_dir, "ingest")
     jobs.ingest_lines(lines, ingest_dir)
 
-    store = spark.read.parquet(os.path.join(ingest_dir, "typed")).select("source_file", "offset", "line")
-    report = spark.read.parquet(os.path.join(ingest_dir, "report"))
-    files = report.select("source_file").distinct().count()
+    store = jobs.read_stored_lines(spark, ingest_dir, "typed")
+    files, last = jobs.read_ingest_report(spark, ingest_dir).agg(
+        F.count_distinct("source_file"), F.max("file_day")).first()
     if as_of is None:
-        last = spark.read.parquet(os.path.join(ingest_dir, "typed")).select(F.max("file_day")).first()[0]
         as_of = dt.datetime.combine(last + dt.timedelta(days=1), dt.time()) if last else search.DEFAULT_AS_OF
 
     outputs: dict[str, str] = {}

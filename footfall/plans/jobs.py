@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,77 +25,104 @@ from footfall.operators.logs import parse_lines, unique_raw_lines
 from footfall.session import materialize, scratch_path
 from footfall.sources import sinks
 from footfall.sources.tables import (
+    ACCESS_LINES_SCHEMA,
     read_access_lines,
     read_company_names,
     read_corp_subscriptions,
     read_keyword_board,
 )
+from footfall.sources.textlog import read_log_files
 
 # ------------------------------------------------------------------- ingest
 
 REPORT_COLUMNS = ["source_file", "lines", "general", "strict", "loose", "quarantined", "null_ts", "off_day"]
 
 
+LINES_SCHEMA = T.StructType([
+    *ACCESS_LINES_SCHEMA,
+    T.StructField("fields", T.IntegerType()),
+    *[T.StructField(name, T.StringType()) for name in ("app", "corp_id", "path", "args", "ts_text")],
+    T.StructField("ts", T.TimestampNTZType()),
+    *[T.StructField(name, T.BooleanType()) for name in ("is_general", "is_strict", "is_loose")],
+])
+LINES_PARTITIONS = T.StructType([T.StructField("status", T.StringType()), T.StructField("file_day", T.DateType())])
+
+
 def run_access_log_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Ingest the ``access_lines`` table of ``input_dir``; see ``ingest_lines``."""
     return ingest_lines(read_access_lines(spark, input_dir), output_dir)
 
 
+def run_log_file_ingest(spark: SparkSession, log_files: str, output_dir: str) -> DataFrame:
+    """Ingest raw text logs, given as a folder or a glob; see ``ingest_lines``."""
+    return ingest_lines(read_log_files(spark, log_files), output_dir)
+
+
+def read_stored_lines(spark: SparkSession, output_dir: str, status: str) -> DataFrame:
+    """The ``typed`` or the ``quarantine`` lines that ingests stored under ``output_dir``."""
+    return _stored(spark, output_dir).where(F.col("status") == status).drop("status")
+
+
+def _stored(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = T.StructType([*LINES_SCHEMA, *LINES_PARTITIONS])
+    return spark.read.schema(schema).parquet(os.path.join(output_dir, "lines")).where(F.col("offset").isNotNull())
+
+
+def _blank_days(spark: SparkSession, output_dir: str, of_run: Column) -> None:
+    """Empty the stored partitions of the days in a run.
+
+    The write after it replaces only partitions that it has rows for, and a
+    repaired file may have no bad line left, or no line at all.  An emptied
+    partition holds one row of nulls, so that one small write empties them all.
+    """
+    path = os.path.join(output_dir, "lines")
+    if sinks.path_exists(spark, path):
+        old = materialize(_stored(spark, output_dir).where(of_run).select("status", "file_day").distinct())
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in LINES_SCHEMA]
+        sinks.write_by_day(old.select(*nulls, *LINES_PARTITIONS.names), path, "status")
+
+
 def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Validate and type every log line, store them by file day, quarantine
     the unusable ones and report per file.
 
-    Writes ``typed/`` (usable lines, partitioned by ``file_day``),
-    ``quarantine/`` (lines passing no rule, with file and offset, partitioned
-    the same way) and ``report/`` (one row per input file, header-only files
-    included).  Day partitions are replaced whole, so a re-run or a resumed
-    run stores each line once.
+    Writes ``lines/``, partitioned by status and ``file_day``: ``typed`` for
+    usable lines, ``quarantine`` for those that pass no rule, with their file and
+    offset.  ``report/`` has one row per file, header-only files included, and
+    keeps the files of earlier runs.  The days of a run are replaced whole, so a
+    re-run or a resumed run stores each line once.  Returns the report on this
+    run's files.
     """
     spark = lines.sparkSession
-    parsed = (
-        parse_lines(unique_raw_lines(lines)).withColumn("file_day", file_day(F.col("source_file")))
-    ).persist()
+    files = materialize(lines.select("source_file", file_day(F.col("source_file")).alias("file_day")).distinct())
+    days = [row.file_day for row in files.select("file_day").distinct().collect()]
+    of_run = F.coalesce(F.col("file_day").isin([d for d in days if d]), F.lit(None in days))
+    _blank_days(spark, output_dir, of_run)
+
     usable = F.col("is_general") | F.col("is_strict") | F.col("is_loose")
-    typed_path = os.path.join(output_dir, "typed")
-    quarantine_path = os.path.join(output_dir, "quarantine")
-    typed = parsed.where(usable).select("source_file", "offset", "line", "app", "corp_id", "path", "args", "ts_text",
-                                        "ts", "is_general", "is_strict", "is_loose", "file_day")
-    quarantined = parsed.where(~usable).select(
-        "source_file", "offset", "line", F.col("n_fields").cast("int").alias("fields"), "ts", "file_day")
-    sinks.write_by_day(typed, typed_path)
-    sinks.write_by_day(quarantined, quarantine_path)
-    parsed.unpersist()
-
-    # With their schemas given, tables without any row can be read too.
-    typed = spark.read.schema(typed.schema).parquet(typed_path)
-    quarantined = spark.read.schema(quarantined.schema).parquet(quarantine_path)
-    off_day = F.col("ts").isNotNull() & (F.to_date("ts") != F.col("file_day"))
-
-    def flag(c):
-        return F.sum(c.cast("long"))
-
-    stored = typed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_typed"), flag(F.col("is_general")).alias("general"),
-        flag(F.col("is_strict")).alias("strict"), flag(F.col("is_loose")).alias("loose"),
-        flag(F.col("ts").isNull()).alias("typed_null_ts"), flag(off_day).alias("typed_off_day"))
-    held = quarantined.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("quarantined"), flag(F.col("ts").isNull()).alias("q_null_ts"),
-        flag(off_day).alias("q_off_day"))
-    files = lines.select("source_file").distinct()
-    zero = F.lit(0).cast("long")
-    report = (
-        files.join(stored, "source_file", "left").join(held, "source_file", "left")
-        .select(
-            "source_file",
-            (F.coalesce("n_typed", zero) + F.coalesce("quarantined", zero)).alias("lines"),
-            F.coalesce("general", zero).alias("general"), F.coalesce("strict", zero).alias("strict"),
-            F.coalesce("loose", zero).alias("loose"), F.coalesce("quarantined", zero).alias("quarantined"),
-            (F.coalesce("typed_null_ts", zero) + F.coalesce("q_null_ts", zero)).alias("null_ts"),
-            (F.coalesce("typed_off_day", zero) + F.coalesce("q_off_day", zero)).alias("off_day"))
-    )
-    report_path = os.path.join(output_dir, "report")
-    report.write.mode("overwrite").parquet(report_path)
-    return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
+    parsed = parse_lines(unique_raw_lines(lines)).withColumns({
+        "fields": F.col("n_fields").cast("int"),
+        "status": F.when(usable, "typed").otherwise("quarantine"),
+        "file_day": file_day(F.col("source_file"))})
+    sinks.write_by_day(parsed.select(*LINES_SCHEMA.names, *LINES_PARTITIONS.names),
+                       os.path.join(output_dir, "lines"), "status")
+
+    counts = _stored(spark, output_dir).where(of_run).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("is_general")).alias("general"),
+        F.count_if(F.col("is_strict")).alias("strict"), F.count_if(F.col("is_loose")).alias("loose"),
+        F.count_if(F.col("status") == "quarantine").alias("quarantined"), F.count_if(F.col("ts").isNull()).alias("null_ts"),
+        F.count_if(F.to_date("ts") != F.col("file_day")).alias("off_day"))
+    report = files.join(counts, "source_file", "left").fillna(0, REPORT_COLUMNS[1:])
+    sinks.write_by_day(report, os.path.join(output_dir, "report"))
+    return read_ingest_report(spark, output_dir).where(of_run).select(*REPORT_COLUMNS)
+
+
+def read_ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per file ever ingested under ``output_dir``, with its ``file_day``."""
+    schema = T.StructType([
+        T.StructField("source_file", T.StringType()), *[T.StructField(c, T.LongType()) for c in REPORT_COLUMNS[1:]],
+        T.StructField("file_day", T.DateType())])
+    return spark.read.schema(schema).parquet(os.path.join(output_dir, "report"))
 
 
 def access_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,12 +204,16 @@ def approx_similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interest_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products offered by similar customers, ranked by latent-factor predicted
-    interest, top 10 per customer."""
-    scores, weights = _scores_and_weights(spark, data_dir)
+    """Products of the categories a customer knows, and those that similar customers
+    hold, ranked by latent-factor predicted interest, top 10 per customer."""
+    counts = materialize(interest.click_counts_from_log(read_access_lines(spark, data_dir)))
+    subs = interest.normalized_subscriptions(read_corp_subscriptions(spark, data_dir))
+    scores = materialize(interest.combine_scores(interest.score_clicks(interest.attach_subscriptions(counts, subs))))
+    weights = materialize(recommend.product_weights(scores))
     similar = materialize(recommend.similar_customers(scores, weights))
     offers = recommend.recommend_products(similar, recommend.customer_profiles(scores, weights))
-    candidates = offers.select("corp_id", F.explode("products").alias("product_id"))
+    candidates = offers.select("corp_id", F.explode("products").alias("product_id")).unionByName(
+        recommend.category_products(counts, subs))
     return sketches.factor_recommendations(scores, candidates)
 
 # ------------------------------------------------------------------- search

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_by_day(df: DataFrame, path: str) -> None:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder exists, in whatever store ``path`` names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
+def write_by_day(df: DataFrame, path: str, *above: str) -> None:
     """Write Parquet partitioned by ``file_day``, replacing only the days present.
 
+    The columns ``above`` partition the table before the day does.
+
     Dynamic partition overwrite makes the write idempotent per day: running it
     again, or after a stopped run, leaves each day's lines stored once, and
     days not in ``df`` are untouched.  The rebalance hint lets adaptive
@@ -18,9 +26,9 @@ def write_by_day(df: DataFrame, path: str) -> None:
     days are coalesced, so files come out near the advisory partition size and
     no day lands in a single task.
     """
-    (df.hint("rebalance", "file_day").write.mode("overwrite")
+    (df.hint("rebalance", *above, "file_day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_day").parquet(path))
+     .partitionBy(*above, "file_day").parquet(path))
 
 
 def write_by_app(df: DataFrame, path: str) -> None:

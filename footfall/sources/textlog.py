@@ -1,47 +1,49 @@
 """Raw daily log files as an ``access_lines`` table.
 
 Each text file is one day of requests.  The reader tags every line with its
-file's base name and a unique position key, and gives the file's first line
-position 0, so the header rule of the parsers applies unchanged.  Spark splits
-large files across tasks; the first line is recognised as the lowest position
-inside the file's first split, so no task ever holds a whole file.
+file's base name and the byte position at which it starts, so a line keeps its
+key whatever other files are read with it and however Spark splits the file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text log files into ``(source_file, offset, line)``.
 
-    ``offset`` is 0 for the first line of each file and a unique positive key
-    for the others (not a byte position).  Blank lines are kept.
+    ``offset`` is the byte position of the line's start, 0 for the first line.
+    Lines end at a line feed; a carriage return before it is dropped.  Blank
+    lines are kept.
+
+    Spark reads a large file in splits.  A line starts where the lines of the
+    earlier splits and the earlier lines of its own split end; so lines are put
+    in order within one split only, never within a whole file.
     """
-    raw = (
+    lines = (
         spark.read.option("lineSep", "\n").text(paths)
         .select(
+            F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("pos"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            (F.octet_length("value") + 1).cast("long").alias("bytes"),
+            F.col("value"),
         )
     )
-    # The first line of a file is the lowest position inside its first split.
-    # The aggregate keeps one row per input file, a set the driver already
-    # lists in full when it plans the scan, so broadcasting it is bounded.
-    first = (
-        raw.where(F.col("block_start") == 0)
-        .groupBy("source_file").agg(F.min("pos").alias("first_pos"))
+
+    def start(keys: list[str], order: str):
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("bytes").over(before), F.lit(0))
+
+    splits = (
+        lines.groupBy("file", "split").agg(F.sum("bytes").alias("bytes"))
+        .select("file", "split", start(["file"], "split").alias("split_start"))
     )
     return (
-        raw.join(F.broadcast(first), "source_file", "left")
-        .select(
-            "source_file",
-            F.when(F.col("pos") == F.col("first_pos"), F.lit(0))
-            .otherwise(F.col("pos") + 1).cast("long").alias("offset"),
-            "line",
-        )
+        lines.withColumn("start", start(["file", "split"], "place")).join(splits, ["file", "split"])
+        .select("source_file", (F.col("split_start") + F.col("start")).alias("offset"),
+                F.regexp_replace("value", r"\r\z", "").alias("line"))
     )
-

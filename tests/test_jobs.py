@@ -24,8 +24,8 @@ def test_ingest_rerun_stores_each_line_once(spark, small, tmp_dir):
     first = rows_of(jobs.run_access_log_ingest(spark, small, tmp_dir).collect())
     again = rows_of(jobs.run_access_log_ingest(spark, small, tmp_dir).collect())
     assert first == again
-    typed = spark.read.parquet(os.path.join(tmp_dir, "typed"))
-    quarantined = spark.read.parquet(os.path.join(tmp_dir, "quarantine"))
+    typed = jobs.read_stored_lines(spark, tmp_dir, "typed")
+    quarantined = jobs.read_stored_lines(spark, tmp_dir, "quarantine")
     assert typed.count() == typed.select("source_file", "offset").distinct().count()
     report = spark.read.parquet(os.path.join(tmp_dir, "report"))
     total = report.agg(F.sum("lines"), F.sum("quarantined")).first()
@@ -84,6 +84,34 @@ def test_read_log_files(spark, tmp_dir):
     assert len(rows) == 5 and len({(r.source_file, r.offset) for r in rows}) == 5
 
 
+def test_log_lines_are_keyed_by_byte_position(spark, tmp_dir):
+    # Made-up lines of uneven length, some with characters of several bytes.
+    lines = ["#header"] + ["螺" * (i % 5) + "x" * (i % 37) for i in range(3000)]
+    want, position = {}, 0
+    for line in lines:
+        want[position] = line
+        position += len(line.encode()) + 1
+    path = os.path.join(tmp_dir, "access_20250602.log")
+    with open(path, "w", encoding="utf-8", newline="") as handle:
+        handle.write("\n".join(lines) + "\n")
+    assert {r.offset: r.line for r in read_log_files(spark, path).collect()} == want
+    with open(os.path.join(tmp_dir, "access_20250601.log"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("#header\r\n/a\t1\t/p\t\t2025-06-01 01:00:00\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        rows = read_log_files(spark, os.path.join(tmp_dir, "*.log")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.offset: r.line for r in rows if r.source_file == "access_20250602.log"} == want
+    assert {r.offset: r.line for r in rows if r.source_file == "access_20250601.log"} == {
+        0: "#header", 9: "/a\t1\t/p\t\t2025-06-01 01:00:00"}
+    report = jobs.run_log_file_ingest(spark, os.path.join(tmp_dir, "*.log"), os.path.join(tmp_dir, "out"))
+    assert {r.source_file: (r.lines, r.general) for r in report.collect()} == {
+        "access_20250601.log": (1, 1), "access_20250602.log": (3000, 0)}
+
+
 def test_click_counts_tsv_round_trip(spark, small, tmp_dir):
     from pyspark.sql import types as T
 
@@ -114,6 +142,38 @@ def test_ingest_of_a_file_with_only_its_header(spark, tmp_dir):
     assert [tuple(r) for r in jobs.ingest_lines(lines, tmp_dir).collect()] == [("access_20250601.log", *[0] * 7)]
 
 
+def test_a_repaired_file_replaces_its_day(spark, tmp_dir):
+    good = "/a\t1\t/p\t\t2025-06-01 01:00:00"
+    other = {"access_20250602.log": ["# header", "bad"]}
+    for day, lines, quarantined in ((["# header", good, "bad"], 2, 1), (["# header", good], 1, 0), (["# header"], 0, 0)):
+        report = jobs.ingest_lines(log_table(spark, {"access_20250601.log": day}), tmp_dir).collect()
+        assert [(r.source_file, r.lines, r.quarantined) for r in report] == [("access_20250601.log", lines, quarantined)]
+        assert jobs.read_stored_lines(spark, tmp_dir, "quarantine").where("line = 'bad'").count() == quarantined
+    jobs.ingest_lines(log_table(spark, other), tmp_dir)
+    assert jobs.read_ingest_report(spark, tmp_dir).count() == 2
+
+
+def test_nights_one_by_one_equal_one_run(spark, small, tmp_dir):
+    # Four days of the log; made-up outage: the third file holds only its header.
+    table = spark.read.parquet(os.path.join(small, "access_lines.parquet"))
+    days = [r[0] for r in table.select("source_file").distinct().orderBy("source_file").limit(4).collect()]
+    some = os.path.join(tmp_dir, "tables")
+    table.where(F.col("source_file").isin(days) & ((F.col("source_file") != days[2]) | (F.col("offset") == 0))
+                ).write.parquet(os.path.join(some, "access_lines.parquet"))
+    for name in ("corp_subscriptions", "keyword_board"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).write.parquet(os.path.join(some, f"{name}.parquet"))
+    once, nightly = os.path.join(tmp_dir, "once"), os.path.join(tmp_dir, "nightly")
+    daily.run_daily_refresh(spark, some, once)
+    for name in days:
+        daily.run_daily_refresh(spark, some, nightly, dt.datetime.strptime(name[7:15], "%Y%m%d").date())
+    last = os.path.basename(glob.glob(os.path.join(once, "board", "*"))[0])
+    for output in ("hits_by_app", "daily_hits_by_app", "scores", "recommendations", f"board/{last}"):
+        assert rows_of(spark.read.parquet(os.path.join(nightly, output)).collect()) == rows_of(
+            spark.read.parquet(os.path.join(once, output)).collect()), output
+    inactive = [rows_of(jobs.read_inactive(spark, os.path.join(d, "inactive")).collect()) for d in (nightly, once)]
+    assert inactive[0] == inactive[1] and inactive[0]
+
+
 def test_app_values_survive_folder_names(spark, tmp_dir):
     apps = ["", "/a b", "%2F", "007", None]
     rows = [(app, "1", 2, "low_volume", ["t"]) for app in apps]
