@@ -1,6 +1,6 @@
 """Approximate reports against exact answers at sf0.01, within their stated bounds."""
 
-from footfall.operators import activity, search
+from footfall.operators import activity, interest, search, similarity
 from footfall.plans import reports
 
 
@@ -41,6 +41,30 @@ def test_heavy_keywords_bounds(spark, sf001, duck):
     assert all(abs(got[k] - counts[k]) <= 0.001 * total for k in got)
 
 
-def test_minhash_pairs_are_similar(spark, sf001):
+def test_minhash_pairs_are_similar(spark, sf001, duck):
     pairs = reports.approx_name_matches_minhash(spark, sf001).collect()
     assert pairs and all(r.left_id < r.right_id and r.similarity_est >= 0.5 for r in pairs)
+    true = {(a, b): s for a, b, s in duck.execute(similarity.NAME_TOKENS_CTE + """
+        SELECT left_id, right_id, o.i / (a.ds + b.ds - o.i) FROM overlap o
+        JOIN sizes a ON a.id = left_id JOIN sizes b ON b.id = right_id""").fetchall()}
+    found = {(r.left_id, r.right_id): r.similarity_est for r in pairs}
+    errors = [abs(estimate - true.get(pair, 0)) for pair, estimate in found.items()]
+    assert sum(errors) / len(errors) < 0.1
+    close = [pair for pair, s in true.items() if s >= 0.8]
+    assert sum(pair in found for pair in close) >= 0.95 * len(close)
+
+
+def test_factor_model_serves_every_customer_with_a_candidate(spark, sf001, duck):
+    rows = reports.interest_factor_model(spark, sf001).collect()
+    held = {(r.corp_id, r.product_id) for r in reports.interest_scores(spark, sf001).collect()}
+    assert not held & {(r.corp_id, r.product_id) for r in rows}
+    scored, customers = {p for _, p in held}, {c for c, _ in held}
+    placed = duck.execute(interest.INTEREST_CTE + """
+        SELECT DISTINCT corp_id, product_id, parent_id FROM normalized WHERE parent_id IS NOT NULL""").fetchall()
+    category = {}
+    for _, product, parent in placed:
+        category.setdefault(parent, set()).add(product)
+    expected = {c for c, _, parent in placed if c in customers
+                and any(p in scored and (c, p) not in held for p in category[parent])}
+    assert expected <= {r.corp_id for r in rows}
+    assert all(1 <= r["rank"] <= 10 for r in rows)
