@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm.storage import read_table, store
 
-MAX_SHARE = 0.1
+# Menus and footers are often on only a tenth of a site's pages; lines of its own texts are on far fewer.
+MAX_SHARE = 0.05
 # A line on fewer pages than this is never boilerplate, however small the site.
 MIN_PAGES = 5
 

@@ -44,6 +44,12 @@ def test_boilerplate_is_judged_within_each_site(spark):
     assert rows[21].text == "Menu\nother 1" and rows[24].text is None and rows[25].text == ""
 
 
+def test_a_line_on_eight_of_a_hundred_pages_is_boilerplate(spark):
+    texts = [f"Footer\nown line {i}" if i < 8 else f"own line {i}\nShared" if i < 12 else f"own line {i}" for i in range(100)]
+    rows = {r.doc_id: r for r in drop_boilerplate(make_documents(spark, texts, sources=["a"])).collect()}
+    assert all(rows[i].text == f"own line {i}" for i in range(8)) and rows[9].text == "own line 9\nShared"
+
+
 def test_every_notice_names_its_licence(spark):
     notices = [(license_id, text) for license_id, texts in NOTICES.items() for text in texts]
     texts = [f"Some words before.\n{text} And some after." for _, text in notices] + [None, "", "No licence here. None."]
