@@ -1,6 +1,7 @@
 """Dropping the boilerplate lines of a site: those on a large share of its pages.
 
 Everything is counted per site, so a line is judged only against its own site's pages.
+Copies of a page count as one page: a text that is often repeated is not boilerplate.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", max_share: float =
     """``(host, boilerplate)``: for each site the hashes of its boilerplate lines.
 
     A site with ``n`` lines a page has at most ``n / max_share`` of them, so one row holds
-    them all.  Each page counts a line once, and counts are added up before the shuffle.
+    them all.  Each page counts a line once, and pages with the same lines count as one.
     """
-    pages = pages.where(F.col(host).isNotNull() & F.col("text").isNotNull()).select(F.col(host).alias("host"), "text")
+    pages = (
+        pages.where(F.col(host).isNotNull() & F.col("text").isNotNull())
+        .select(F.col(host).alias("host"), F.array_distinct(_line_keys(F.col("text"))).alias("lines")).distinct()
+    )
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     return (
-        pages.select("host", F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line"))
+        # No page is without lines.  The outer form adds no filter, so both counts read the same shuffled pages.
+        pages.select("host", F.explode_outer("lines").alias("line"))
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("holding"))
         .where((F.col("holding") >= min_pages) & (F.col("line") != F.xxhash64(F.lit(""))))
         .join(totals, "host").where(F.col("holding") > max_share * F.col("pages"))
@@ -44,20 +49,21 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", max_share: float =
     """``pages`` with the boilerplate lines taken out of ``text``, and their number in ``dropped_lines``.
 
     A line is boilerplate if more than ``max_share`` of the site's pages have it, and at
-    least ``min_pages`` do.  Blank lines stay.  Null texts and pages without a site stay as
-    they are.  All rows and all other columns are kept.
+    least ``min_pages`` do; copies of a page count as one.  Blank lines stay.  Null texts,
+    pages without a site and pages of nothing but boilerplate stay as they are.  All rows
+    and all other columns are kept.
     """
     found = store(boilerplate_lines(pages, host, max_share, min_pages), "boilerplate").select(
         F.col("host").alias("_host"), F.col("boilerplate").alias("_boilerplate"))
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda line: ~F.array_contains("_boilerplate", F.xxhash64(F.trim(line))))
-    unchanged = F.col("_boilerplate").isNull() | F.col("text").isNull()
+    has_words = F.exists("_kept", lambda line: F.trim(line) != "")
     columns = [F.col(c) for c in pages.columns if c not in ("text", "dropped_lines")]
     joined = pages.join(found, F.col(host) == F.col("_host"), "left").withColumn(
-        "_kept", F.when(~unchanged, kept))
+        "_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
     return joined.select(
-        *columns, F.when(unchanged, F.col("text")).otherwise(F.array_join("_kept", "\n")).alias("text"),
-        F.when(unchanged, 0).otherwise(F.size(lines) - F.size("_kept")).alias("dropped_lines"))
+        *columns, F.when(has_words, F.array_join("_kept", "\n")).otherwise(F.col("text")).alias("text"),
+        F.when(has_words, F.size(lines) - F.size("_kept")).otherwise(0).alias("dropped_lines"))
 
 
 def documents_without_boilerplate(spark, data_dir: str) -> DataFrame:

@@ -50,6 +50,14 @@ def test_a_line_on_eight_of_a_hundred_pages_is_boilerplate(spark):
     assert all(rows[i].text == f"own line {i}" for i in range(8)) and rows[9].text == "own line 9\nShared"
 
 
+def test_copies_of_a_page_are_not_boilerplate(spark):
+    texts = ["Menu\nfirst line\nsecond line"] * 30 + [f"Menu\nown line {i}" for i in range(30)] + ["Menu", "Menu\n "]
+    rows = {r.doc_id: r for r in drop_boilerplate(make_documents(spark, texts, sources=["a"])).collect()}
+    assert all(rows[i].text == "first line\nsecond line" and rows[i].dropped_lines == 1 for i in range(30))
+    assert rows[40].text == "own line 10"
+    assert [(rows[i].text, rows[i].dropped_lines) for i in (60, 61)] == [("Menu", 0), ("Menu\n ", 0)]
+
+
 def test_every_notice_names_its_licence(spark):
     notices = [(license_id, text) for license_id, texts in NOTICES.items() for text in texts]
     texts = [f"Some words before.\n{text} And some after." for _, text in notices] + [None, "", "No licence here. None."]
