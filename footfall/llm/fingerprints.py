@@ -4,11 +4,14 @@ A run of ``LENGTH`` characters is a closed syncmer if its smallest inner run of
 ``INNER`` characters, by hash, is its first or its last one.  Whether a run is chosen
 depends on nothing around it, so two texts choose the same anchors wherever they agree.
 A fingerprint holds the anchors with the smallest hashes and their positions; comparing
-two counts the anchors that both have at the same distance from each other.
+two counts the anchors that both have in the same order, so words put in, left out or
+changed cost only the anchors that they touch.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
@@ -67,11 +70,20 @@ def fingerprint_texts(texts: list[str]) -> list[str]:
     return result
 
 
+def _in_order(places: list[int]) -> int:
+    """The most of ``places`` that rise from first to last when the others are left out."""
+    ends = []  # The smallest place that ends a rising row of each length.
+    for place in places:
+        at = bisect_left(ends, place)
+        ends[at:at + 1] = [place]
+    return len(ends)
+
+
 def compare(a: str, b: str) -> float:
     """The share of two texts that is alike, from 0 to 1, as their fingerprints tell.
 
-    Only the smallest hashes of both together are a fair sample of both texts.  An anchor
-    counts if it lies as far from its twin as most do.  Two empty texts are alike.
+    Only the smallest hashes of both together are a fair sample of both texts.  The common
+    anchors count as far as they keep their order.  Two empty texts are alike.
     """
     if a == b:
         return 1.0
@@ -84,9 +96,8 @@ def compare(a: str, b: str) -> float:
     if not real.any():
         return 0.0
     place = lambda entries: entries["position"].astype(np.int64) @ np.array([65536, 256, 1])
-    distances = (place(x[i]) - place(y[j]))[real]
-    _, counts = np.unique(distances, return_counts=True)
-    share = counts.max() / len(sample)
+    order = np.argsort(place(x[i[real]]))
+    share = _in_order(place(y[j[real]])[order].tolist()) / len(sample)
     return float(2 * share / (1 + share))
 
 

@@ -106,3 +106,12 @@ def test_fingerprints_tell_how_much_is_alike():
     a, b, c, empty, short = fingerprint_texts([text, other, half, "", "é"])
     assert a == fingerprint_texts([text])[0] and compare(a, a) == 1 and empty == ""
     assert compare(a, b) < 0.1 and 0.3 < compare(a, c) < 0.7 and compare(a, empty) == 0 and compare(short, short) == 1
+
+
+def test_scattered_edits_leave_texts_alike():
+    original = prose(300, 1)
+    edited = list(original)
+    for i in range(10):
+        edited[30 * i + 15] = "changed" + "d" * i
+    a, b = fingerprint_texts([" ".join(original), " ".join(edited)])
+    assert compare(a, b) > 0.8
