@@ -1,8 +1,9 @@
 """Finding licence notices in texts by the Dice coefficient over word bigrams.
 
-A text is read sentence by sentence, and each sentence is compared with the sentences of
-known notices.  Two sets of bigrams of very different size cannot reach the threshold, so
-a sentence meets only notices of about its own length.
+A text is read sentence by sentence, once with each line on its own and once with wrapped
+lines joined, and each sentence is compared with the sentences of known notices.  Two sets
+of bigrams of very different size cannot reach the threshold, so a sentence meets only
+notices of about its own length.
 """
 
 from __future__ import annotations
@@ -15,12 +16,16 @@ from pyspark.sql import functions as F
 from footfall.llm.storage import read_table
 
 MIN_DICE = 0.8
+SENTENCE_END = "\n|(?<=[.!?:;])[ \t]+"
 
 # Sentences by which each licence, named by its SPDX identifier, is commonly given.
 NOTICES: Mapping[str, Sequence[str]] = {
     "AGPL-3.0": [
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "Licensed under the GNU Affero General Public License v3.0.",
+        "you can redistribute it and/or modify it under the terms of the "
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version.",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -48,15 +53,31 @@ NOTICES: Mapping[str, Sequence[str]] = {
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "Licensed under the GNU General Public License v2.0.",
+        "you can redistribute it and/or modify it under the terms of the "
+        "GNU General Public License as published by the Free Software Foundation, either version 2 of the "
+        "License, or (at your option) any later version.",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License v3.0.",
+        "you can redistribute it and/or modify it under the terms of the "
+        "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version.",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "LGPL-2.1": [
+        "you can redistribute it and/or modify it under the terms of the "
+        "GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the "
+        "License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "you can redistribute it and/or modify it under the terms of the "
+        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -75,6 +96,24 @@ NOTICES: Mapping[str, Sequence[str]] = {
 }
 
 
+def readings(pieces: Column) -> Column:
+    """``(sentence, wrapped, words)`` for each piece of a text, and for each sentence that is wrapped over several.
+
+    A wrapped sentence has the number of its first line.  It ends at a line without words,
+    or at a line that ends a sentence.
+    """
+    single = F.transform(pieces, lambda piece, i: F.struct(
+        i.alias("sentence"), F.lit(False).alias("wrapped"), piece.alias("words")))
+    numbered = F.transform(pieces, lambda piece, i: F.when(
+        piece.rlike("[\\p{L}\\p{N}]"), F.concat(i.cast("string"), F.lit("\t"), F.rtrim(piece, F.lit(" \t\r")))).otherwise("."))
+    # Only a semicolon leaves a sentence open here: some notices have one where others have a comma.
+    joined = F.filter(F.split(F.array_join(numbered, "\n"), "(?<=[.!?:])\n"), lambda run: run.rlike("\n[0-9]"))
+    wrapped = F.transform(joined, lambda run: F.struct(
+        F.substring_index(run, "\t", 1).cast("int").alias("sentence"), F.lit(True).alias("wrapped"),
+        F.regexp_replace(run, "(^|\n)[0-9]+\t", " ").alias("words")))
+    return F.concat(single, wrapped)
+
+
 def bigrams(sentence: Column) -> Column:
     """The distinct pairs of neighbouring words, lower-cased and without punctuation."""
     split = F.split(F.trim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " ")), " ")
@@ -103,16 +142,20 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, Sequence[str]] = N
     names only the licence that it resembles most; of equals, the first by name.  Texts
     that are null or name no licence give no row.
     """
-    sentences = documents.select(
-        "doc_id", F.posexplode(F.split("text", "\n|(?<=[.!?:;])[ \t]+")).alias("sentence", "words"))
+    # The outer forms add no filters, which would work out every sentence a second time.
+    sentences = (
+        documents.select("doc_id", F.split("text", SENTENCE_END).alias("pieces"))
+        .select("doc_id", F.explode_outer(readings(F.col("pieces"))).alias("read")).select("doc_id", "read.*")
+    )
     # Sets of sizes a and b reach a Dice coefficient d only if a is between these multiples of b.
     least, most = min_dice / (2 - min_dice), (2 - min_dice) / min_dice
     shared = (
-        sentences.select("doc_id", "sentence", bigrams(F.col("words")).alias("pairs"))
-        .select("doc_id", "sentence", F.size("pairs").alias("size"), F.explode("pairs").alias("bigram"))
+        sentences.select("doc_id", "sentence", "wrapped", bigrams(F.col("words")).alias("pairs"))
+        .select("doc_id", "sentence", "wrapped", F.size("pairs").alias("size"), F.explode_outer("pairs").alias("bigram"))
         .join(F.broadcast(notice_bigrams(documents.sparkSession, notices)), "bigram")
         .where(F.col("size").between(F.col("notice_size") * least, F.col("notice_size") * most))
-        .groupBy("doc_id", "sentence", "size", "notice", "license", "notice_size").agg(F.count(F.lit(1)).alias("shared"))
+        .groupBy("doc_id", "sentence", "wrapped", "size", "notice", "license", "notice_size")
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
     dice = 2 * F.col("shared") / (F.col("size") + F.col("notice_size"))
     best = (

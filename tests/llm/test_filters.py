@@ -1,6 +1,8 @@
 """Decontamination, boilerplate lines, licences, mixing, chat and fingerprints."""
 
 import random
+import re
+import textwrap
 from collections import Counter
 
 from brute_force import words
@@ -65,6 +67,20 @@ def test_every_notice_names_its_licence(spark):
     assert {i: r.license for i, r in found.items()} == {i: license_id for i, (license_id, _) in enumerate(notices)}
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    gpl = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General " \
+          "Public License as published by the Free Software Foundation{} either version {} of the License, or (at your " \
+          "option) any later version."
+    wanted = [(name, NOTICES[name][-1]) for name in ("MIT", "ISC", "BSD-3-Clause")] + [
+        ("GPL-3.0", gpl.format(":", "", ",", 3)), ("GPL-2.0", gpl.format(";", "", ";", 2)),
+        ("LGPL-3.0", gpl.format(":", "Lesser ", ",", 3)), ("AGPL-3.0", gpl.format(":", "Affero ", ",", 3))]
+    plain = ["Copyright (c) 2024 Someone\n\n" + textwrap.fill(text, 72) + "\n\nMore text" for _, text in wanted]
+    comments = [re.sub("^", " * ", text, flags=re.M).replace("\n", "\r\n") for text in plain]
+    rows = find_licenses(make_documents(spark, plain + comments)).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [(i, name) for i, (name, _) in enumerate(wanted * 2)]
+    assert all(r.dice <= 1 and r.sentence in (2, 3) for r in rows)
+
+
 def test_highest_quotients_win():
     votes, seats = [53, 24, 23, 0], 17
     quotients = sorted(((v / (2 * k + 1), -i) for i, v in enumerate(votes) for k in range(seats)), reverse=True)[:seats]
