@@ -11,32 +11,37 @@ pair is verified once on the full texts.
 
 Large groups of copies never turn into all their pairs:
 
-- documents with equal sets count as one;
-- within a group, each document is first compared with the most central member
-  it meets.  Only pairs that are not yet known to be connected, and that the
-  filters cannot rule out, are compared afterwards, so no link between components
-  is missed.
+- documents with equal sets count as one, and so do shingles that the same documents share;
+- in rounds, each document is compared with one member of a group that it is not yet known
+  to be connected with: first with the most central one, then with another one each time.
+  The rounds go on while they find links;
+- only pairs that are still not connected, and that the filters cannot rule out, are
+  compared afterwards, so no link between components is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.storage import broadcast_if_small, read_table, stage_tables, store
 from footfall.llm.words import hash_words, scramble, shingles, slices, split_words
 from footfall.operators.graph import connected_components
+from footfall.operators.skew import hot_key_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(3, 4)
 # Slots of the table of approximate shingle frequencies: 8 MB once it is broadcast.
 FREQUENCY_SLOTS = 1 << 22
+# Share of links among the pairs of a round that makes another round worth its jobs.
+WORTHWHILE_LINKS = 0.1
 _BLOCK = 1 << 16
 
 
@@ -171,64 +176,111 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction = THRESHOLD
     )
 
 
-def near_duplicates(documents: DataFrame, threshold: Fraction = THRESHOLD, star_rounds: int = 2) -> DataFrame:
+def _early(threshold: Fraction) -> Column:
+    """Whether a row can lead to a set of at least its own size: its shingle is among the first of the prefix."""
+    p, q = threshold.numerator, threshold.denominator
+    return F.col("rest").cast("long") * (p + q) >= F.col("size").cast("long") * 2 * p
+
+
+def shared_prefixes(prefixes: DataFrame, threshold: Fraction = THRESHOLD) -> DataFrame:
+    """The rows of ``prefixes`` with a shingle of several sets, and the number of shingles ``alike``.
+
+    ``useful`` tells whether the shingle can lead to a pair: one set must have it early in its prefix.  Of the shingles with the
+    same sets, the first one in the global order rules out no pair that a later one keeps, so it
+    stands for all of them.
+    """
+    groups = prefixes.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("node")).alias("mark"),
+        F.sum(F.xxhash64("node", F.lit(1)) % (1 << 31)).alias("second_mark"), F.sum("rest").alias("left"),
+        F.bool_or(_early(threshold)).alias("early"))
+    chosen = groups.where("sets > 1").groupBy("sets", "mark", "second_mark").agg(
+        F.max_by("shingle", F.struct("left", "shingle")).alias("shingle"), F.count(F.lit(1)).alias("alike"),
+        F.bool_or("early").alias("useful"))
+    return prefixes.join(chosen.select("shingle", "alike", "useful"), "shingle")
+
+
+def _one_partner_each(members: DataFrame, labels: DataFrame, order: Column, threshold: Fraction) -> DataFrame:
+    """``(a, b)``: every document that meets one with another label, and the first such one by ``order``."""
+    member = F.struct(order.alias("order"), "node", "size", "rest", "label")
+    known = members.join(broadcast_if_small(labels), "node").select("shingle", "label", member.alias("a"))
+    # The first and the last of the labels' first members: one of them has another label than any given document.
+    ends = (
+        known.groupBy("shingle", "label").agg(F.min("a").alias("b"))
+        .groupBy("shingle").agg(F.min("b").alias("low"), F.max("b").alias("high")).where("low.label <> high.label")
+    )
+    return (
+        known.join(ends, "shingle")
+        .withColumn("b", F.when(F.col("a.label") == F.col("low.label"), F.col("high")).otherwise(F.col("low")))
+        .where(_may_link("a", "b", threshold))
+        .groupBy(F.col("a.node").alias("a")).agg(F.min("b").alias("b")).select("a", F.col("b.node").alias("b"))
+    )
+
+
+def _joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after every label took over the smallest one within two links.
+
+    Links mostly lead from many documents to one, so two steps reach nearly all of a group.
+    """
+    label = labels.select("node", "label")
+    ends = links.join(label.toDF("a", "x"), "a").join(label.toDF("b", "y"), "b").select("x", "y")
+    steps = ends.unionByName(ends.select(F.col("y").alias("x"), F.col("x").alias("y"))).distinct()
+    near = steps.groupBy("x").agg(F.least(F.min("y"), "x").alias("nearest"))
+    nearest = steps.join(near.withColumnRenamed("x", "y"), "y").groupBy(F.col("x").alias("label")).agg(
+        F.min("nearest").alias("nearest"))
+    return labels.join(nearest, "label", "left").select("node", "alone", F.coalesce("nearest", "label").alias("label"))
+
+
+def near_duplicates(documents: DataFrame, threshold: Fraction = THRESHOLD,
+                    worthwhile: float = WORTHWHILE_LINKS) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
     ``documents`` holds a unique ``doc_id`` and ``text``; other columns are ignored.
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's
     own included.  A null or blank text has no shingle and links with nothing.
+    ``worthwhile`` is the share of links among the pairs of a round from which on another
+    round follows; it decides how much is compared, not the result.
     """
     spark = documents.sparkSession
     with stage_tables(spark) as keep:
         sets = keep(document_sets(documents), "sets")
-        by_shingle = Window.partitionBy("shingle")
-        # A shingle that only one set has in its prefix leads to no pair.
-        members = keep(
-            prefix_shingles(documents, shingle_frequencies(documents), threshold)
-            .withColumns({"first": F.min("node").over(by_shingle), "last": F.max("node").over(by_shingle)})
-            .where("first < last").select("shingle", "node", "size", "rest").distinct(), "members")
+        prefixes = keep(prefix_shingles(documents, shingle_frequencies(documents), threshold).distinct(), "prefixes")
+        shared = keep(shared_prefixes(prefixes, threshold), "members")
+        members = shared.where("useful").select("shingle", "node", "size", "rest")
         p, q = threshold.numerator, threshold.denominator
-        # The most central documents, with the fewest prefix shingles of their own, are compared first.
+        # The most central documents, whose prefix holds the fewest shingles of their own, are compared first.
         prefix_length = F.col("size") - F.ceil(F.col("size") * p / q) + 1
         labels = keep(
-            members.groupBy("node", "size").agg(F.count(F.lit(1)).alias("shared"))
-            .select("node", (prefix_length - F.col("shared")).alias("alone"), F.col("node").alias("label")), "labels")
+            shared.groupBy("node", "size").agg(F.sum("alike").alias("shared"), F.bool_or("useful").alias("useful"))
+            .where("useful").select("node", (prefix_length - F.col("shared")).alias("alone"), F.col("node").alias("label")), "labels")
         first_ids = sets.where("set_key is not null").groupBy(F.col("set_key").alias("node")).agg(
             F.min("doc_id").alias("doc_id"))
         wanted = keep(first_ids.join(labels.select("node"), "node", "left_semi"), "wanted")
         texts = keep(documents.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id")
                      .select("node", "text"), "texts")
-        links = []
-        for step in range(star_rounds + 1):
-            groups = (
-                members.join(broadcast_if_small(labels), "node")
-                .withColumns({"low": F.min("label").over(by_shingle), "high": F.max("label").over(by_shingle)})
-                .where("low < high")
-                .select("shingle", F.struct("alone", "node", "size", "rest", "label").alias("a"))
-            )
-            if step < star_rounds:
-                pairs = (
-                    groups.withColumn("b", F.min("a").over(by_shingle))
-                    .where((F.col("a.label") != F.col("b.label")) & _may_link("a", "b", threshold))
-                    .groupBy(F.col("a.node").alias("a")).agg(F.min("b").alias("b")).select("a", F.col("b.node").alias("b"))
-                )
-            else:
-                groups = keep(groups, "rest")
-                pairs = (
-                    groups.join(groups.withColumnRenamed("a", "b"), "shingle")
-                    .where((F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
-                           & _may_link("a", "b", threshold))
-                    .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-                )
-            links.append(keep(verified(keep(pairs, f"pairs{step}"), texts, threshold), f"links{step}"))
-            if step < star_rounds:
-                joined = links[-1].join(labels.select(F.col("node").alias("b"), F.col("label").alias("new")), "b")
-                labels = keep(
-                    labels.join(joined.select(F.col("a").alias("node"), "new"), "node", "left")
-                    .select("node", "alone", F.coalesce("new", "label").alias("label")), f"labels{step}")
-        edges = links[0]
-        for more in links[1:]:
-            edges = edges.unionByName(more)
+        links, step, go_on = [], 0, True
+        while go_on:
+            order = F.col("alone") if step == 0 else F.xxhash64("node", F.lit(step))
+            pairs = keep(_one_partner_each(members, labels, order, threshold), f"pairs{step}")
+            links.append(keep(verified(pairs, texts, threshold), f"links{step}"))
+            found = links[-1].count()
+            go_on = found > 0 and found >= worthwhile * pairs.count()
+            if found:
+                labels = keep(_joined_labels(labels, links[-1]), f"labels{step}")
+            step += 1
+        open_groups = members.join(broadcast_if_small(labels.select("node", "label")), "node")
+        split = open_groups.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        open_rows = keep(open_groups.join(split.where("low < high").select("shingle"), "shingle", "left_semi")
+                         .select("shingle", F.struct("size", "node", "rest", "label").alias("a"),
+                                 _early(threshold).alias("early")), "open")
+        # Each pair is made from its larger set and the smaller one, which has the shingle early in its prefix.
+        pairs = (
+            hot_key_join(open_rows.drop("early"), open_rows.where("early").select("shingle", F.col("a").alias("b")), "shingle")
+            .where((F.struct("b.size", "b.node") < F.struct("a.size", "a.node")) & (F.col("a.label") != F.col("b.label"))
+                   & _may_link("a", "b", threshold))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+        )
+        links.append(keep(verified(keep(pairs, "last_pairs"), texts, threshold), "last_links"))
+        edges = reduce(DataFrame.unionByName, links)
         ids = wanted.select("node", "doc_id")
         edges = (
             edges.join(ids.select(F.col("node").alias("a"), F.col("doc_id").alias("u")), "a")

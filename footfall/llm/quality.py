@@ -150,7 +150,9 @@ def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCU
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(co_train(examples, np.array(truth, int)))])], ["model"])
 
     pool = documents.select("doc_id", "text", "source", "lang").join(broadcast_if_small(chosen), "doc_id")
-    return pickle.loads(pool.repartition(1).sortWithinPartitions(*order).mapInArrow(learn, "model binary").head()[0])
+    trained = pool.repartition(1).sortWithinPartitions(*order).mapInArrow(learn, "model binary").head()
+    # Spark starts no task for an empty table.
+    return pickle.loads(trained[0]) if trained else co_train([[] for _ in VIEWS], np.empty(0, int))
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -158,7 +160,8 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``score`` is the probability that the document is good, and ``keep`` whether it is at
     least one half.  ``labels`` holds ``doc_id`` and ``quality`` (1 is good, 0 bad, or null).
-    Null texts count as empty; without any label all documents are kept.
+    Null texts, sources and languages count as empty; without any label all documents are
+    kept, and an empty table gives an empty result.  Further columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(train(documents, labels))
     columns = ["doc_id", "score", "content_score", "page_score", "keep"]

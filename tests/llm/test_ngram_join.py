@@ -3,6 +3,7 @@ import random
 from brute_force import components, shingle_set
 from corpora import make_documents, prose
 
+from footfall.llm import ngram_join
 from footfall.llm.ngram_join import near_duplicates
 
 
@@ -39,6 +40,23 @@ def test_shared_passage_does_not_link(spark):
     assert result(near_duplicates(make_documents(spark, texts))) == expected(texts)
 
 
+def test_comparisons_grow_with_the_group_not_with_its_square(spark, monkeypatch):
+    compared = []
+    verified = ngram_join.verified
+
+    def counting(pairs, *others):
+        compared[-1] += pairs.count()
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "verified", counting)
+    original = prose(200, 1)
+    for size in (150, 600):
+        compared.append(0)
+        texts = [edited(original, n % 9, n) for n in range(size)]
+        assert result(near_duplicates(make_documents(spark, texts))) == expected(texts)
+    assert compared[1] < 6 * compared[0]
+
+
 def test_odd_texts(spark):
     long_text = " ".join(prose(30000, 5))
     texts = [None, "", " \n\t", "one", "ONE", "one two", "One  two\n", "a b c d", "a b c d e", "a b c d e",
