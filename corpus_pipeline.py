@@ -2,7 +2,14 @@
 
 Each stage takes ``(spark, docs, data_dir)``, works on all documents that the stage before
 it kept, and returns a DataFrame that is written and read again for the next one.  All
-stages but the last return the columns of the documents table.
+stages but the last return the columns of the documents table, further ones included
+whatever their names.  The last adds ``taken``, in place of a column of that name.
+
+``doc_id`` is unique and never null; every other value may be null, and texts may be empty
+or of any length.  What becomes of a null or blank text is up to the stages: none of them
+crashes on it, and the last leaves it out, since it has no words to take.  Of equal texts
+one stays.  An empty documents table gives an empty mix; without labels every document
+counts as good, and without a benchmark none is dropped for it.
 """
 
 from __future__ import annotations
@@ -25,8 +32,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's boilerplate lines out of its texts."""
-    return drop_boilerplate(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
-        docs.columns)
+    others = [c for c in docs.columns if c not in ("source", "text", "n_chars")]
+    packed = docs.select("source", "text", F.struct(*others).alias("others"))
+    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType).alias("n_chars")
+    return drop_boilerplate(packed).select("source", "text", n_chars, "others.*").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +53,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents in the mix, with the number of words it takes from each in ``taken``."""
     taken = store(mix_sources(docs, [1, 2, 3]).where("taken > 0").select("doc_id", "taken"), "taken")
-    return docs.join(broadcast_if_small(taken), "doc_id").select(*docs.columns, "taken")
+    return docs.drop("taken").join(broadcast_if_small(taken), "doc_id")
 
 
 STAGES = [
