@@ -3,8 +3,8 @@
     python -m footfall <job> <input_dir> <output_dir> [--master local[8]]
 
 Each job reads its tables from ``input_dir`` and writes under ``output_dir``
-(see ``footfall.plans.jobs`` and ``footfall.plans.daily``).  For ``ingest-text``
-the input is a folder or glob of text log files.  Under
+(see ``footfall.plans.jobs`` and ``footfall.plans.daily``).  For ``ingest-text`` and
+``load-text`` the input is a folder or glob of text log files.  Under
 ``spark-submit`` the session comes from the submit configuration; the master
 option is for local runs.
 """
@@ -20,6 +20,7 @@ from footfall.session import build_session
 JOBS = {
     "ingest": jobs.run_access_log_ingest,
     "ingest-text": jobs.run_log_file_ingest,
+    "load-text": jobs.run_text_log_load,
     "quarantine": jobs.run_quarantined_lines,
     "hits-by-app": jobs.run_hits_by_app,
     "hits-by-hour": jobs.run_hits_by_hour,

@@ -28,7 +28,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.storage import broadcast_if_small, read_table, stage_tables, store
@@ -243,7 +243,12 @@ def near_duplicates(documents: DataFrame, threshold: Fraction = THRESHOLD,
     spark = documents.sparkSession
     with stage_tables(spark) as keep:
         sets = keep(document_sets(documents), "sets")
-        prefixes = keep(prefix_shingles(documents, shingle_frequencies(documents), threshold).distinct(), "prefixes")
+        # One shuffle of all prefixes leaves out the shingles of a single set, by far the most.
+        of_shingle = Window.partitionBy("shingle")
+        prefixes = keep(
+            prefix_shingles(documents, shingle_frequencies(documents), threshold)
+            .withColumns({"first": F.min("node").over(of_shingle), "last": F.max("node").over(of_shingle)})
+            .where("first < last").select("shingle", "node", "size", "rest").distinct(), "prefixes")
         shared = keep(shared_prefixes(prefixes, threshold), "members")
         members = shared.where("useful").select("shingle", "node", "size", "rest")
         p, q = threshold.numerator, threshold.denominator

@@ -30,6 +30,7 @@ from footfall.sources.tables import (
     read_company_names,
     read_corp_subscriptions,
     read_keyword_board,
+    table_path,
 )
 from footfall.sources.textlog import read_log_files
 
@@ -39,13 +40,14 @@ REPORT_COLUMNS = ["source_file", "lines", "general", "strict", "loose", "quarant
 
 
 LINES_SCHEMA = T.StructType([
-    *ACCESS_LINES_SCHEMA,
+    *[field for field in ACCESS_LINES_SCHEMA if field.name != "source_file"],
     T.StructField("fields", T.IntegerType()),
     *[T.StructField(name, T.StringType()) for name in ("app", "corp_id", "path", "args", "ts_text")],
     T.StructField("ts", T.TimestampNTZType()),
     *[T.StructField(name, T.BooleanType()) for name in ("is_general", "is_strict", "is_loose")],
 ])
-LINES_PARTITIONS = T.StructType([T.StructField("status", T.StringType()), T.StructField("file_day", T.DateType())])
+LINES_PARTITIONS = T.StructType([T.StructField("status", T.StringType()), T.StructField("file_day", T.DateType()),
+                                 T.StructField("source_file", T.StringType())])
 
 
 def run_access_log_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -68,60 +70,60 @@ def _stored(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(os.path.join(output_dir, "lines")).where(F.col("offset").isNotNull())
 
 
-def _blank_days(spark: SparkSession, output_dir: str, of_run: Column) -> None:
-    """Empty the stored partitions of the days in a run.
-
-    The write after it replaces only partitions that it has rows for, and a
-    repaired file may have no bad line left, or no line at all.  An emptied
-    partition holds one row of nulls, so that one small write empties them all.
-    """
-    path = os.path.join(output_dir, "lines")
-    if sinks.path_exists(spark, path):
-        old = materialize(_stored(spark, output_dir).where(of_run).select("status", "file_day").distinct())
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in LINES_SCHEMA]
-        sinks.write_by_day(old.select(*nulls, *LINES_PARTITIONS.names), path, "status")
+def _parts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The stored partitions of ``files``, with the path of each of their data files."""
+    return lines.select(F.col("_metadata.file_path").alias("path"), *LINES_PARTITIONS.names).join(
+        F.broadcast(files.select("source_file")), "source_file", "left_semi").distinct()
 
 
 def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Validate and type every log line, store them by file day, quarantine
+    """Validate and type every log line, store them by log file, quarantine
     the unusable ones and report per file.
 
-    Writes ``lines/``, partitioned by status and ``file_day``: ``typed`` for
-    usable lines, ``quarantine`` for those that pass no rule, with their file and
+    Writes ``lines/``, partitioned by status, ``file_day`` and ``source_file``: ``typed`` for
+    usable lines, ``quarantine`` for those that pass no rule, with their
     offset.  ``report/`` has one row per file, header-only files included, and
-    keeps the files of earlier runs.  The days of a run are replaced whole, so a
+    keeps the files of earlier runs.  The files of a run are replaced whole, so a
     re-run or a resumed run stores each line once.  Returns the report on this
     run's files.
     """
-    spark = lines.sparkSession
+    spark, path = lines.sparkSession, os.path.join(output_dir, "lines")
     files = materialize(lines.select("source_file", file_day(F.col("source_file")).alias("file_day")).distinct())
     days = [row.file_day for row in files.select("file_day").distinct().collect()]
-    of_run = F.coalesce(F.col("file_day").isin([d for d in days if d]), F.lit(None in days))
-    _blank_days(spark, output_dir, of_run)
+    of_days = F.when(F.col("file_day").isNull(), None in days).otherwise(F.col("file_day").isin([d for d in days if d]))
+    schema = T.StructType([*LINES_SCHEMA, *LINES_PARTITIONS])
+
+    def stored() -> DataFrame:
+        return spark.read.schema(schema).parquet(path).where(of_days)
 
+    before = materialize(_parts(stored(), files)) if sinks.path_exists(spark, path) else None
     usable = F.col("is_general") | F.col("is_strict") | F.col("is_loose")
     parsed = parse_lines(unique_raw_lines(lines)).withColumns({
         "fields": F.col("n_fields").cast("int"),
         "status": F.when(usable, "typed").otherwise("quarantine"),
         "file_day": file_day(F.col("source_file"))})
-    sinks.write_by_day(parsed.select(*LINES_SCHEMA.names, *LINES_PARTITIONS.names),
-                       os.path.join(output_dir, "lines"), "status")
+    sinks.write_by_file(parsed.select(*LINES_SCHEMA.names, *LINES_PARTITIONS.names), path, "status")
+    if before is not None:
+        # The write replaced the partitions that it had rows for.  A repaired file may have no bad line left, or no
+        # line at all: what is still there of it is emptied, down to one row of nulls.
+        stale = materialize(_parts(stored(), files).join(before.select("path"), "path", "left_semi").drop("path").distinct())
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in LINES_SCHEMA]
+        sinks.write_by_file(stale.select(*nulls, *LINES_PARTITIONS.names), path, "status")
 
-    counts = _stored(spark, output_dir).where(of_run).groupBy("source_file").agg(
+    counts = _stored(spark, output_dir).where(of_days).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("is_general")).alias("general"),
         F.count_if(F.col("is_strict")).alias("strict"), F.count_if(F.col("is_loose")).alias("loose"),
         F.count_if(F.col("status") == "quarantine").alias("quarantined"), F.count_if(F.col("ts").isNull()).alias("null_ts"),
         F.count_if(F.to_date("ts") != F.col("file_day")).alias("off_day"))
     report = files.join(counts, "source_file", "left").fillna(0, REPORT_COLUMNS[1:])
-    sinks.write_by_day(report, os.path.join(output_dir, "report"))
-    return read_ingest_report(spark, output_dir).where(of_run).select(*REPORT_COLUMNS)
+    sinks.write_by_file(report, os.path.join(output_dir, "report"))
+    return read_ingest_report(spark, output_dir).join(
+        F.broadcast(files.select("source_file")), "source_file", "left_semi").select(*REPORT_COLUMNS)
 
 
 def read_ingest_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per file ever ingested under ``output_dir``, with its ``file_day``."""
-    schema = T.StructType([
-        T.StructField("source_file", T.StringType()), *[T.StructField(c, T.LongType()) for c in REPORT_COLUMNS[1:]],
-        T.StructField("file_day", T.DateType())])
+    schema = T.StructType([*[T.StructField(c, T.LongType()) for c in REPORT_COLUMNS[1:]], *LINES_PARTITIONS[1:]])
     return spark.read.schema(schema).parquet(os.path.join(output_dir, "report"))
 
 
@@ -129,6 +131,22 @@ def access_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_access_log_ingest(spark, data_dir, scratch_path(spark, "ingest"))
 
 
+def run_text_log_load(spark: SparkSession, log_files: str, output_dir: str) -> DataFrame:
+    """Load text log files, given as a folder or a glob, into the line table that the other jobs read.
+
+    Writes ``access_lines.parquet/`` under ``output_dir``, partitioned by the day in the file's name and by file,
+    with every line as it is, header and blank lines included.  Loading a file again replaces its lines
+    and those of no other file; a file that has become empty keeps the lines of its last load.
+    Returns the lines of the files of this run.
+    """
+    lines = read_log_files(spark, log_files).withColumn("file_day", file_day(F.col("source_file")))
+    path = table_path(output_dir, "access_lines")
+    sinks.write_by_file(lines, path)
+    names = spark.read.format("binaryFile").load(log_files).select(F.col("_metadata.file_name").alias("source_file"))
+    return spark.read.schema(ACCESS_LINES_SCHEMA).parquet(path).join(
+        F.broadcast(names.distinct()), "source_file", "left_semi").select(*ACCESS_LINES_SCHEMA.names)
+
+
 def run_quarantined_lines(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the lines that no job can use, with file, offset and field count,
     as the table ``quarantined/``; usable lines are left out."""

@@ -14,28 +14,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def write_by_day(df: DataFrame, path: str, *above: str) -> None:
-    """Write Parquet partitioned by ``file_day``, replacing only the days present.
+def write_by_file(df: DataFrame, path: str, *above: str) -> None:
+    """Write Parquet partitioned by ``file_day`` and ``source_file``, replacing only the files present.
 
     The columns ``above`` partition the table before the day does.
 
-    Dynamic partition overwrite makes the write idempotent per day: running it
-    again, or after a stopped run, leaves each day's lines stored once, and
-    days not in ``df`` are untouched.  The rebalance hint lets adaptive
-    execution size the output: a large day is split over many tasks and small
-    days are coalesced, so files come out near the advisory partition size and
-    no day lands in a single task.
+    Dynamic partition overwrite makes the write idempotent per log file: running it
+    again, or after a stopped run, leaves each file's lines stored once, and files
+    not in ``df`` are untouched, whatever their names.  The rebalance hint lets adaptive
+    execution size the output: a large file is split over many tasks and small
+    ones are coalesced, so the parts come out near the advisory partition size and
+    no log file lands in a single task.
     """
-    (df.hint("rebalance", *above, "file_day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*above, "file_day").parquet(path))
+    keys = [*above, "file_day", "source_file"]
+    df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def write_by_app(df: DataFrame, path: str) -> None:
     """Write one Parquet folder per app; the escaped app value names the folder.
 
     An underscore goes before the value, since an empty folder value would read back as
-    NULL; ``app_of_folder`` takes it off.  Rebalanced like ``write_by_day``, so a large app
+    NULL; ``app_of_folder`` takes it off.  Rebalanced like ``write_by_file``, so a large app
     is split over many tasks.
     """
     df = df.withColumn("app", F.concat(F.lit("_"), "app"))

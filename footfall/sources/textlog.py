@@ -15,8 +15,9 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text log files into ``(source_file, offset, line)``.
 
     ``offset`` is the byte position of the line's start, 0 for the first line.
-    Lines end at a line feed; a carriage return before it is dropped.  Blank
-    lines are kept.
+    A line ends at a line feed, a carriage return, or the two together.  Blank
+    lines are kept.  The text between two line feeds is read by one task, so a
+    large file should not do without them.
 
     Spark reads a large file in splits.  A line starts where the lines of the
     earlier splits and the earlier lines of its own split end; so lines are put
@@ -42,8 +43,17 @@ def read_log_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         lines.groupBy("file", "split").agg(F.sum("bytes").alias("bytes"))
         .select("file", "split", start(["file"], "split").alias("split_start"))
     )
-    return (
+    records = (
         lines.withColumn("start", start(["file", "split"], "place")).join(splits, ["file", "split"])
-        .select("source_file", (F.col("split_start") + F.col("start")).alias("offset"),
-                F.regexp_replace("value", r"\r\z", "").alias("line"))
+        .select("source_file", (F.col("split_start") + F.col("start")).alias("offset"), "value")
+    )
+    # What lies between two line feeds is nearly always one line.  Carriage returns inside it end lines too.
+    ended = F.regexp_replace("value", r"\r\z", "")
+    parts = F.when(F.contains("value", F.lit("\r")), F.split(ended, "\r", -1)).otherwise(F.array("value"))
+    pieces = F.transform(parts, lambda line, i: F.struct(
+        F.aggregate(F.slice(parts, 1, i), F.lit(0).cast("long"), lambda n, part: n + F.octet_length(part) + 1).alias("before"),
+        line.alias("line")))
+    return (
+        records.select("source_file", "offset", F.inline(pieces))
+        .select("source_file", (F.col("offset") + F.col("before")).alias("offset"), "line")
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from helpers import log_table
 
 from footfall.sources import sinks
 from footfall.plans import daily, jobs
+from footfall.sources.tables import read_access_lines
 from footfall.sources.textlog import read_log_files
 
 
@@ -112,6 +114,37 @@ def test_log_lines_are_keyed_by_byte_position(spark, tmp_dir):
         "access_20250601.log": (1, 1), "access_20250602.log": (3000, 0)}
 
 
+def test_lines_end_at_line_feeds_and_carriage_returns(spark, tmp_dir):
+    # Made-up log with all kinds of line ends, also several in a row and none at the end.
+    body = "#h\r\na\rbé\r\r\n\n\nc\r\r\nd\r"
+    want, position = {}, 0
+    for text, end in re.findall(r"([^\r\n]*)(\r\n|\r|\n)", body):
+        want[position] = text
+        position += len((text + end).encode())
+    with open(os.path.join(tmp_dir, "x.log"), "w", encoding="utf-8", newline="") as handle:
+        handle.write(body)
+    assert {r.offset: r.line for r in read_log_files(spark, tmp_dir).collect()} == want
+
+
+def test_loading_files_of_any_name_changes_no_other_file(spark, tmp_dir):
+    line = "/a\t1\t/p\t\t2025-06-01 01:00:00"
+    names = ["host1-20250601.log", "host2-20250602.log", "access_20250603.log"]
+    for name in names:
+        os.mkdir(os.path.join(tmp_dir, name))
+        with open(os.path.join(tmp_dir, name, name), "w") as handle:
+            handle.write(f"#{name}\n{line}\n\n")
+    for name in [*names, names[0]]:
+        source = os.path.join(tmp_dir, name)
+        loaded = jobs.run_text_log_load(spark, source, os.path.join(tmp_dir, "tables"))
+        assert sorted(loaded.collect()) == [(name, 0, f"#{name}"), (name, len(name) + 2, line),
+                                            (name, len(name) + len(line) + 3, "")]
+        [report] = jobs.run_log_file_ingest(spark, source, os.path.join(tmp_dir, "ingest")).collect()
+        assert (report.source_file, report.lines, report.general) == (name, 2, 1)
+    assert read_access_lines(spark, os.path.join(tmp_dir, "tables")).count() == 9
+    assert jobs.read_stored_lines(spark, os.path.join(tmp_dir, "ingest"), "typed").count() == 3
+    assert {r.source_file for r in jobs.read_ingest_report(spark, os.path.join(tmp_dir, "ingest")).collect()} == set(names)
+
+
 def test_click_counts_tsv_round_trip(spark, small, tmp_dir):
     from pyspark.sql import types as T
 
