@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from footfall.plans import daily, jobs
+from footfall.plans import customers, daily, jobs
 from footfall.session import build_session
 
 JOBS = {
@@ -33,6 +33,10 @@ JOBS = {
     "keyword-board": jobs.run_hot_keyword_board,
     "name-linkage": jobs.run_company_name_linkage,
     "daily-refresh": daily.run_daily_refresh,
+    "sessions": customers.run_customer_sessions,
+    "search-to-product": customers.run_search_to_product,
+    "also-viewed": customers.run_also_viewed_products,
+    "nightly-activity": customers.run_nightly_activity,
 }
 
 
@@ -45,13 +49,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", type=dt.datetime.fromisoformat,
                         help="keyword-board, daily-refresh: score searches up to this time, e.g. 2025-07-01T00:00:00")
     parser.add_argument("--day", type=dt.date.fromisoformat,
-                        help="daily-refresh: ingest only this day's file, e.g. 2025-06-30")
+                        help="daily-refresh, nightly-activity: take in this day's file, e.g. 2025-06-30")
     args = parser.parse_args(argv)
     options = {name: value for name in ("as_of", "day") if (value := getattr(args, name)) is not None}
     if args.as_of and args.job not in ("keyword-board", "daily-refresh"):
         parser.error("--as-of is an option of keyword-board and daily-refresh")
-    if args.day and args.job != "daily-refresh":
-        parser.error("--day is an option of daily-refresh")
+    if args.day and args.job not in ("daily-refresh", "nightly-activity"):
+        parser.error("--day is an option of daily-refresh and nightly-activity")
+    if args.job == "nightly-activity" and not args.day:
+        parser.error("nightly-activity needs --day")
     if args.master:
         spark = build_session(args.master)
     else:

@@ -95,6 +95,12 @@ def inactive_customers(access_lines: DataFrame, n_periods: int | None = None, mi
         "app", "corp_id", "clicks", "reason", "timestamps")
 
 
+def is_active_day(multi_hour_min: int = 3, single_hour_min: int = 6) -> Column:
+    """Whether a day with ``hours`` distinct hours, the busiest with ``top`` clicks, makes a customer active."""
+    return F.col("day").isNotNull() & (((F.col("hours") >= 2) & (F.col("top") >= multi_hour_min))
+                                       | ((F.col("hours") == 1) & (F.col("top") >= single_hour_min)))
+
+
 def classify_customers(hourly: DataFrame, periods: Column, min_per_period: int = 3, multi_hour_min: int = 3,
                        single_hour_min: int = 6) -> DataFrame:
     """Apply the inactivity rule to an hourly histogram.
@@ -103,11 +109,6 @@ def classify_customers(hourly: DataFrame, periods: Column, min_per_period: int =
     hour for lines that state none; ``periods`` is F.  Returns the inactive
     ``(app, corp_id, clicks, reason)`` rows.
     """
-    day_active = (
-        F.col("day").isNotNull()
-        & (((F.col("hours") >= 2) & (F.col("top") >= multi_hour_min))
-           | ((F.col("hours") == 1) & (F.col("top") >= single_hour_min)))
-    )
     # One chain of aggregates, hour -> day -> customer, so the histogram is
     # computed once; the NULL-day group carries clicks without a stated day.
     days = (
@@ -115,7 +116,7 @@ def classify_customers(hourly: DataFrame, periods: Column, min_per_period: int =
         .agg(F.count(F.lit(1)).alias("hours"), F.max("clicks").alias("top"), F.sum("clicks").alias("clicks"))
     )
     customers = days.groupBy("app", "corp_id").agg(
-        F.sum("clicks").cast("long").alias("clicks"), F.bool_or(day_active).alias("active"))
+        F.sum("clicks").cast("long").alias("clicks"), F.bool_or(is_active_day(multi_hour_min, single_hour_min)).alias("active"))
     reason = (
         F.when(F.col("clicks") < F.lit(min_per_period) * periods, F.lit("low_volume"))
         .when(F.col("active"), F.lit(None).cast("string"))

@@ -15,7 +15,7 @@ categories, whatever its traffic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import is_null_marker, null_if_marker
@@ -33,6 +33,16 @@ def _strict_requests(access_lines: DataFrame, path: str, *columns: str) -> DataF
     return select_lines(access_lines, F.col("is_strict") & (F.col("path") == path), *columns)
 
 
+def clicked_products(args: str) -> Column:
+    """The product ids in the arguments of a product request, as an array.
+
+    Quotes are removed and the list is split on commas; tokens are kept as
+    written (no trimming, no de-duplication) except empty and ``null`` ones.
+    """
+    inner = F.expr(f"substring({args}, 2, length({args}) - 2)")
+    return F.filter(F.split(F.translate(inner, '"', ""), ",", -1), lambda token: ~is_null_marker(token))
+
+
 def product_click_events(access_lines: DataFrame, product_path: str = PRODUCT_PATH) -> DataFrame:
     """One row per product id named in a strict product request.
 

@@ -151,7 +151,7 @@ def run_quarantined_lines(spark: SparkSession, input_dir: str, output_dir: str)
     """Write the lines that no job can use, with file, offset and field count,
     as the table ``quarantined/``; usable lines are left out."""
     quarantined = logs.quarantined_lines(read_access_lines(spark, input_dir))
-    return _write_table(quarantined, os.path.join(output_dir, "quarantined"))
+    return write_table(quarantined, os.path.join(output_dir, "quarantined"))
 
 
 def quarantined_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,14 +160,15 @@ def quarantined_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ traffic
 
 
-def _write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` in place of what is at ``path`` and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def run_hits_by_app(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Requests per app over the daily files, written as a table."""
-    return _write_table(traffic.hits_by_app(read_access_lines(spark, input_dir)), os.path.join(output_dir, "hits_by_app"))
+    return write_table(traffic.hits_by_app(read_access_lines(spark, input_dir)), os.path.join(output_dir, "hits_by_app"))
 
 
 def hits_by_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def hits_by_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_hits_by_hour(spark: SparkSession, input_dir: str, output_dir: str, patterns=(".*",)) -> DataFrame:
     """Requests per hour of day for paths matching ``patterns``, written as a table."""
-    return _write_table(traffic.hits_by_hour(read_access_lines(spark, input_dir), patterns),
+    return write_table(traffic.hits_by_hour(read_access_lines(spark, input_dir), patterns),
                         os.path.join(output_dir, "hits_by_hour"))
 
 
@@ -193,7 +194,7 @@ def run_click_counts(spark: SparkSession, input_dir: str, output_dir: str) -> Da
     tab-separated text in key order, with ``NULL`` for a missing id.
     """
     counts = interest.click_counts_from_log(read_access_lines(spark, input_dir))
-    table = _write_table(counts, os.path.join(output_dir, "click_counts"))
+    table = write_table(counts, os.path.join(output_dir, "click_counts"))
     sinks.write_tsv(table, os.path.join(output_dir, "click_counts_tsv"), ["corp_id", "product_id", "parent_id"])
     return table
 
@@ -210,11 +211,11 @@ def run_interest_scores(spark: SparkSession, input_dir: str, output_dir: str, di
     the customer never clicked add nothing.
     """
     counts = interest.click_counts_from_log(read_access_lines(spark, input_dir))
-    counts = _write_table(counts, os.path.join(output_dir, "click_counts"))
+    counts = write_table(counts, os.path.join(output_dir, "click_counts"))
     subs = interest.normalized_subscriptions(read_corp_subscriptions(spark, input_dir))
-    attached = _write_table(interest.attach_subscriptions(counts, subs), os.path.join(output_dir, "attached"))
+    attached = write_table(interest.attach_subscriptions(counts, subs), os.path.join(output_dir, "attached"))
     scores = interest.combine_scores(interest.score_clicks(attached, direct_weight))
-    return _write_table(scores, os.path.join(output_dir, "scores"))
+    return write_table(scores, os.path.join(output_dir, "scores"))
 
 
 def interest_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +239,7 @@ def scores_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_group_interest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Searches per customer and community group, written as a table."""
     searches = search.search_requests(read_access_lines(spark, input_dir))
-    return _write_table(search.group_interest(searches), os.path.join(output_dir, "group_interest"))
+    return write_table(search.group_interest(searches), os.path.join(output_dir, "group_interest"))
 
 
 def group_interest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +284,7 @@ def run_inactive_count_by_app(spark: SparkSession, inactive_dir: str, output_dir
     """Count inactive customers per app from the per-app folders that
     ``run_inactive_customers`` wrote under ``inactive_dir``."""
     counts = activity.inactive_count_by_app(read_inactive(spark, os.path.join(inactive_dir, "inactive")))
-    return _write_table(counts, os.path.join(output_dir, "inactive_count_by_app"))
+    return write_table(counts, os.path.join(output_dir, "inactive_count_by_app"))
 
 
 def inactive_count_by_app_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +306,7 @@ def run_recommendation(spark: SparkSession, input_dir: str, output_dir: str, dir
     weights = materialize(recommend.product_weights(scores))
     similar = materialize(recommend.similar_customers(scores, weights, max_distance))
     recs = recommend.recommend_products(similar, recommend.customer_profiles(scores, weights))
-    return _write_table(recs, os.path.join(output_dir, "recommendations"))
+    return write_table(recs, os.path.join(output_dir, "recommendations"))
 
 
 def recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +331,7 @@ def run_hot_keyword_board(spark: SparkSession, input_dir: str, output_dir: str,
     """
     board = read_keyword_board(spark, input_dir) if board_path is None else spark.read.parquet(board_path)
     batch = search.hot_keywords(search.search_requests(read_access_lines(spark, input_dir)), as_of)
-    return _write_table(search.merge_hot_scores(board, batch), snapshot_path(output_dir, as_of))
+    return write_table(search.merge_hot_scores(board, batch), snapshot_path(output_dir, as_of))
 
 
 def hot_keyword_board_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,7 +353,7 @@ def run_company_name_linkage(spark: SparkSession, input_dir: str, output_dir: st
     registry = names.where(F.col("source") == "registry")
     pairs = similarity.weighted_dice_join(signup, registry, max_distance=max_distance, weights=weights)
     links = similarity.best_matches(pairs, "signup_id", "registry_id")
-    return _write_table(links, os.path.join(output_dir, "name_links"))
+    return write_table(links, os.path.join(output_dir, "name_links"))
 
 
 def company_name_linkage_job(spark: SparkSession, data_dir: str) -> DataFrame:

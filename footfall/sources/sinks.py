@@ -14,6 +14,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the complete tables in a folder, none if it does not exist."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [status.getPath() for status in fs.listStatus(where)] if fs.exists(where) else []
+    return [folder.getName() for folder in found if fs.exists(folder.suffix("/_SUCCESS"))]
+
+
 def write_by_file(df: DataFrame, path: str, *above: str) -> None:
     """Write Parquet partitioned by ``file_day`` and ``source_file``, replacing only the files present.
 
