@@ -126,7 +126,6 @@ class ZFastTrie:
                            node.members, node.smallest, node.path[-1])
 
 
-_PATHS = "turns array<string>, words array<int>, members long, smallest long"
 _NODES = "key binary, parent binary, depth int, words long, n_convs long, conv_id long, owner binary"
 
 

@@ -91,6 +91,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def unscramble(values: np.ndarray) -> np.ndarray:
+    """Undo ``scramble``."""
+    values = (values ^ (values >> np.uint64(29)) ^ (values >> np.uint64(58))) * np.uint64(pow(int(_MIX), -1, 1 << 64))
+    return values ^ (values >> np.uint64(31)) ^ (values >> np.uint64(62))
+
+
 def combine(*columns: np.ndarray) -> np.ndarray:
     """One order-sensitive hash from several aligned arrays of hashes."""
     result = np.full(len(columns[0]), len(columns), dtype=np.uint64)
