@@ -36,6 +36,8 @@ JOBS = {
     "sessions": customers.run_customer_sessions,
     "search-to-product": customers.run_search_to_product,
     "also-viewed": customers.run_also_viewed_products,
+    "backtest": customers.run_recommendation_backtest,
+    "overview": customers.run_customer_overview,
     "nightly-activity": customers.run_nightly_activity,
 }
 

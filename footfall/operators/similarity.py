@@ -229,14 +229,14 @@ def dice_join(left: DataFrame, right: DataFrame | None = None, *, max_distance:
 
 
 def weighted_dice_join(left: DataFrame, right: DataFrame | None = None, *, max_distance: float = 0.3,
-                       weights: DataFrame | None = None, id_col: str = "name_id",
+                       weights: DataFrame | None = None, distinct: bool = False, id_col: str = "name_id",
                        text_col: str = "name", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Pairs with ``1 - 2 Wi / (Ws + Wt) <= max_distance``.
 
     Token weights come from ``weights`` (by default ``token_weights`` over both
     inputs), looked up by trimmed token; unknown tokens weigh 1.  ``Ws`` and
-    ``Wt`` sum each text's token weights with repeats; ``Wi`` sums the weights
-    of the distinct shared tokens.
+    ``Wt`` sum each text's token weights, with repeats unless ``distinct``; ``Wi``
+    sums the weights of the distinct shared tokens.
     """
     if not 0 <= max_distance < 1:
         raise ValueError("max_distance must be in [0, 1)")
@@ -247,6 +247,8 @@ def weighted_dice_join(left: DataFrame, right: DataFrame | None = None, *, max_d
     rarity = _rarity(everything)
 
     def items(tok: DataFrame) -> DataFrame:
+        if distinct:
+            tok = tok.withColumn("tokens", F.array_distinct("tokens"))
         sized = tok.join(_weighted_size(tok, weights), "id", "left")
         return _distinct_items(sized, F.coalesce("wsize", F.lit(0).cast(_FIXED_WEIGHT)), weights, rarity)
 

@@ -1,5 +1,6 @@
 """Jobs on how customers behave: visits, searches that lead to products, products viewed together,
-and the nightly watch for customers who fall silent.
+the nightly watch for customers who fall silent, a test of the recommendations on later clicks, and
+an overview of each customer.
 
 Like the jobs in ``jobs.py``, each takes an input folder of tables and an output folder, writes
 its results and returns the main one read back; ``*_job(spark, data_dir)`` uses a fresh output folder.
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.timefmt import file_day
-from footfall.operators import interest, recommend, retention, visits
+from footfall.functions.text import null_if_marker
+from footfall.operators import activity, interest, recommend, retention, search, visits
+from footfall.operators.logs import FILE_DAY_SQL, PARSED_LINES_CTE
 from footfall.plans.jobs import write_table
-from footfall.session import scratch_path
+from footfall.session import materialize, scratch_path
 from footfall.sources import sinks
-from footfall.sources.tables import read_access_lines
+from footfall.sources.tables import read_access_lines, read_company_names, read_corp_subscriptions
 
 
 def run_customer_sessions(spark: SparkSession, input_dir: str, output_dir: str,
@@ -97,3 +100,97 @@ def nightly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for night in sorted(r.day for r in files.select(file_day(F.col("source_file")).alias("day")).dropna().distinct().collect()):
         run_nightly_activity(spark, data_dir, folder, night)
     return read_nightly_activity(spark, folder)
+
+
+def run_recommendation_backtest(spark: SparkSession, input_dir: str, output_dir: str, test_days: int = 7) -> DataFrame:
+    """How often customers later click what they would have been recommended.
+
+    The last ``test_days`` calendar days of log files are for testing; scores, weights and similar customers come from the
+    earlier files and from subscriptions made before the first test day, or at an unknown time.  Writes
+    ``outcomes/``, each recommendation with whether it was clicked, and ``hit_rates/``, their share for each rank.
+    """
+    lines = read_access_lines(spark, input_dir)
+    day = file_day(F.col("source_file"))
+    last = lines.select(F.max(day)).head()[0]
+    # Without any dated file there is nothing to test on.
+    first = last - dt.timedelta(days=test_days - 1) if last else dt.date.max
+    known = F.col("subscribed_at").isNull() | (F.col("subscribed_at") < F.lit(dt.datetime.combine(first, dt.time())))
+    scores = materialize(interest.interest_scores(lines.where(day < F.lit(first)),
+                                                  read_corp_subscriptions(spark, input_dir).where(known)))
+    weights = materialize(recommend.product_weights(scores))
+    similar = materialize(recommend.similar_customers(scores, weights))
+    offers = materialize(recommend.recommend_products(similar, recommend.customer_profiles(scores, weights)))
+    clicked = interest.product_click_events(lines.where(day >= F.lit(first))).select(
+        "corp_id", "product_id", F.lit(True).alias("clicked")).distinct()
+    outcomes = write_table(
+        recommend.rank_recommendations(offers, similar).join(clicked, ["corp_id", "product_id"], "left").fillna(False, ["clicked"]),
+        os.path.join(output_dir, "outcomes"))
+    hits = F.count_if("clicked")
+    return write_table(outcomes.groupBy("rank").agg(
+        F.count(F.lit(1)).alias("recommended"), hits.alias("clicked"), (hits / F.count(F.lit(1))).alias("hit_rate")),
+        os.path.join(output_dir, "hit_rates"))
+
+
+def recommendation_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_recommendation_backtest(spark, data_dir, scratch_path(spark, "backtest"))
+
+
+def run_customer_overview(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """One row for every customer that the log, the subscriptions or the company names know, as ``overview/``.
+
+    The name comes from the registry if it has one.  Each source is brought to one row a customer, and
+    these rows are put together in a single aggregate, so no source's customers are lost and none is joined.
+    """
+    lines = read_access_lines(spark, input_dir)
+    subscriptions = interest.normalized_subscriptions(read_corp_subscriptions(spark, input_dir))
+    # The parsed log as clicks per hour: all that the rule for inactive customers and the counts need.
+    hours = materialize(activity.select_lines(
+        lines, "is_loose", "app", "corp_id", activity.day_of("ts_text").alias("day"), activity.hour_of("ts_text").alias("hour"))
+        .groupBy("app", "corp_id", "day", "hour", file_day(F.col("source_file")).alias("file_day"))
+        .agg(F.count(F.lit(1)).alias("clicks")))
+    per_hour = hours.groupBy("app", "corp_id", "day", "hour").agg(F.sum("clicks").alias("clicks"))
+    named = read_company_names(spark, input_dir).withColumn("corp_id", null_if_marker(F.col("corp_id"))).where("corp_id is not null")
+    usable = F.when(F.col("name") != "", F.struct(
+        (~F.coalesce(F.col("source") == "registry", F.lit(False))).alias("other"), "name_id", "name"))
+    sources = [
+        hours.groupBy("corp_id", "app").agg(F.sum("clicks").alias("requests"), F.max("file_day").alias("last_day"))
+        .groupBy("corp_id").agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("apps"), F.max("last_day").alias("last_day")),
+        activity.classify_customers(per_hour, activity.file_count(lines)).groupBy("corp_id").agg(F.count(F.lit(1)).alias("inactive_apps")),
+        search.search_requests(lines).groupBy("corp_id").agg(F.count(F.lit(1)).alias("searches")),
+        subscriptions.select("corp_id", "product_id").distinct().groupBy("corp_id").agg(F.count(F.lit(1)).alias("subscriptions")),
+        interest.interest_scores(lines, read_corp_subscriptions(spark, input_dir)).groupBy("corp_id").agg(
+            F.min_by("product_id", F.struct(-F.col("score"), "product_id")).alias("top_product")),
+        named.groupBy("corp_id").agg(F.min(usable)["name"].alias("name")),
+    ]
+    rows = sources[0]
+    for more in sources[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    counts = {c: F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("requests", "apps", "inactive_apps", "searches", "subscriptions")}
+    overview = rows.groupBy("corp_id").agg(
+        F.max("name").alias("name"), counts["requests"], counts["apps"], F.max("last_day").alias("last_day"), counts["inactive_apps"],
+        counts["searches"], counts["subscriptions"], F.max("top_product").alias("top_product"))
+    return write_table(overview, os.path.join(output_dir, "overview"))
+
+
+def customer_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_customer_overview(spark, data_dir, scratch_path(spark, "overview"))
+
+
+CUSTOMER_OVERVIEW_SQL = activity.LOOSE_CTE + interest.INTEREST_CTE.removeprefix(PARSED_LINES_CTE) + search.SEARCH_CTE.removeprefix(
+    PARSED_LINES_CTE) + f""", names AS (
+  SELECT * FROM company_names WHERE corp_id <> '' AND lower(corp_id) <> 'null'
+), ids AS (
+  SELECT corp_id FROM loose UNION SELECT corp_id FROM normalized UNION SELECT corp_id FROM names
+)
+SELECT i.corp_id,
+       (SELECT first(n.name ORDER BY coalesce(n.source = 'registry', false) DESC, n.name_id) FROM names n
+        WHERE n.corp_id = i.corp_id AND n.name <> '') AS name,
+       (SELECT count(*) FROM loose l WHERE l.corp_id = i.corp_id) AS requests,
+       (SELECT count(DISTINCT app) FROM loose l WHERE l.corp_id = i.corp_id) AS apps,
+       (SELECT max({FILE_DAY_SQL}) FROM parsed p WHERE p.is_loose AND p.corp_id = i.corp_id) AS last_day,
+       (SELECT count(*) FROM inactive_rows r WHERE r.corp_id = i.corp_id) AS inactive_apps,
+       (SELECT count(*) FROM search_requests s WHERE s.corp_id = i.corp_id) AS searches,
+       (SELECT count(DISTINCT product_id) FROM normalized s WHERE s.corp_id = i.corp_id) AS subscriptions,
+       (SELECT first(product_id ORDER BY score DESC, product_id) FROM interest_scores s WHERE s.corp_id = i.corp_id) AS top_product
+FROM ids i
+"""

@@ -70,3 +70,18 @@ def test_each_night_equals_a_run_over_all_files_so_far(spark, sf001, tmp_dir):
                 row[i] += counts
         assert {r.app: list(r[1:]) for r in got.collect()} == want
     assert customers.read_nightly_activity(spark, tmp_dir).select("file_day").distinct().count() == 4
+
+
+def test_backtest_keeps_test_days_out(spark, tmp_dir):
+    view = lambda corp, *ids: f'/a\t{corp}\t/m/quote/articles\t[{",".join(map(str, ids))}]\t2025-06-01 10:00:00'
+    # Customers 1 and 2 are alike on the first day; on the test day 1 clicks what 2 had, and 3 only then looks like them.
+    lines = log_table(spark, {"access_20250601.log": ["#", view(1, 10, 11, 12), view(2, 10, 11, 12, 13), view(3, 90)],
+                              "access_20250602.log": ["#", view(1, 13, 14), view(3, 10, 11, 12)], "access_20250603.log": ["#"]})
+    lines.write.parquet(os.path.join(tmp_dir, "access_lines.parquet"))
+    subscriptions = [("1", "15", "c", at("00:00:00", 2)), ("9", "10", "c", None)]
+    spark.createDataFrame(subscriptions, "corp_id string, product_id string, parent_id string, subscribed_at timestamp"
+                          ).write.parquet(os.path.join(tmp_dir, "corp_subscriptions.parquet"))
+    rates = customers.run_recommendation_backtest(spark, tmp_dir, os.path.join(tmp_dir, "out"), test_days=2)
+    assert [tuple(r) for r in rates.collect()] == [(1, 1, 1, 1.0)]
+    [outcome] = spark.read.parquet(os.path.join(tmp_dir, "out", "outcomes")).collect()
+    assert (outcome.corp_id, outcome.product_id, outcome.clicked) == ("1", "13", True)

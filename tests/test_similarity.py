@@ -70,7 +70,7 @@ def _brute(rows, kind, max_distance, distinct=False):
                 continue
             i = len(shared)
             if kind == "weighted":
-                wa, wb = sum(map(weight, toks[a])), sum(map(weight, toks[b]))
+                wa, wb = (sum(map(weight, set(toks[i]) if distinct else toks[i])) for i in (a, b))
                 d = 1 - 2 * sum(map(weight, shared)) / (wa + wb)
             else:
                 s, t = (len(set(toks[a])), len(set(toks[b]))) if distinct else (len(toks[a]), len(toks[b]))
@@ -95,9 +95,9 @@ def test_pruned_joins_equal_brute_force(spark, seed):
             want = _brute(rows, kind, max_distance)
             assert got.keys() == want.keys(), (kind, max_distance)
             assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
-        got = {(r.left_id, r.right_id) for r in similarity.jaccard_join(names, max_distance=max_distance,
-                                                                          distinct=True).collect()}
-        assert got == set(_brute(rows, "jaccard", max_distance, distinct=True))
+        for kind, fn in (("jaccard", similarity.jaccard_join), ("weighted", similarity.weighted_dice_join)):
+            got = {(r.left_id, r.right_id) for r in fn(names, max_distance=max_distance, distinct=True).collect()}
+            assert got == set(_brute(rows, kind, max_distance, distinct=True))
 
 
 def test_left_right_join_and_best_match(spark):
