@@ -8,15 +8,20 @@ of the walk gives a key that similar sequences often share; several walks and sa
 together reach the target recall.  Document windows as long as an item are looked up by
 these keys, and each hit is checked by the exact edit distance in words.
 
+Items with too few words for that, such as sums or questions in a script without spaces, are
+looked for as they are, digits and signs included.
+
 Only windows that can hold an item are embedded: ``k`` edits break at most ``2k`` of
 an item's word pairs, so a window with fewer known pairs than that leaves cannot match.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,11 +32,14 @@ from footfall.llm.words import combine, hash_words, plain_words, scramble, slice
 
 # An item matches a passage within this share of its words in edits.
 MAX_EDITS = 0.25
-# Shorter items say too little to tell a leak from ordinary prose.
+# Items with fewer words must occur unchanged.  With fewer of words, numbers, signs and characters of scripts
+# without spaces together, an item says too little to tell a leak from ordinary prose.
 SHORTEST_ITEM = 5
-WALKS = 4
+_UNIT = re.compile(r"[\u2e80-\U0003ffff]|[^\s\u2e80-\U0003ffff]+")
+# With these, nearly all passages with a quarter of the words edited share a key with their item.
+WALKS = 8
 SAMPLES = 9
-SAMPLED_PLACES = 3
+SAMPLED_PLACES = 2
 # Items looked for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
@@ -67,6 +75,42 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def as_written(text: str) -> str:
+    """A text in lower case with single spaces."""
+    return " ".join(text.lower().split())
+
+
+class ShortItems:
+    """Benchmark items with too few words for an edit distance, found only where they occur unchanged."""
+
+    def __init__(self, item_ids: list[int], texts: pa.Array):
+        counts = np.diff(plain_words(texts)[1])
+        by_text = defaultdict(list)
+        for item_id, text, count in zip(item_ids, map(as_written, texts.to_pylist()), counts):
+            if count < SHORTEST_ITEM <= len(_UNIT.findall(text)):
+                by_text[text].append(item_id)
+        self.found = ahocorasick.Automaton()
+        for text, ids in by_text.items():
+            self.found.add_word(text, (len(text), ids))
+        if by_text:
+            self.found.make_automaton()
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
+        """``(document, item_id, first_word, edits)`` of the first place of each item in each document."""
+        if not len(self.found):
+            return
+        for document, text in enumerate(texts.to_pylist()):
+            text, seen = as_written(text or ""), set()
+            for last, (length, ids) in self.found.iter(text):
+                start, end = last + 1 - length, last + 1
+                # No part of a longer number or Latin word.
+                whole = not any(re.fullmatch("[a-z0-9]{2}", text[max(i - 1, 0):i + 1]) for i in (start, end) if i)
+                for item_id in ids if whole else ():
+                    if item_id not in seen:
+                        seen.add(item_id)
+                        yield document, item_id, len(plain_words(pa.array([text[:start]]))[0]), 0
+
+
 class ItemIndex:
     """Benchmark items by the keys of their walks."""
 
@@ -157,7 +201,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
 
     An item occurs where at most a quarter of its words are edited; case, digits and
     punctuation do not count.  ``first_word`` is where the closest passage begins.  Null
-    and blank texts hold nothing, and items under five words are not looked for.  Items
+    and blank texts hold nothing.  An item under five words must occur unchanged, digits and signs
+    included, and is not looked for if it has fewer than five parts of any kind.  Items
     are searched for in passes of bounded size.
     """
     spark = documents.sparkSession
@@ -169,7 +214,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
                 words, bounds = plain_words(part.column("text"))
-                found = list(index.value.search(hash_words(words), bounds))
+                similar, same = index.value
+                found = [*similar.search(hash_words(words), bounds), *same.search(part.column("text"))]
                 columns = list(zip(*found)) or [[]] * 4
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(columns[0], pa.int64())),
@@ -179,8 +225,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, items_per_pass: int =
     result = None
     for number in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).orderBy("item_id", "text").collect()
-        index = ItemIndex([r.item_id for r in rows], pa.array([r.text for r in rows], pa.string()))
-        found = search(spark.sparkContext.broadcast(index))
+        wanted = [r.item_id for r in rows], pa.array([r.text for r in rows], pa.string())
+        found = search(spark.sparkContext.broadcast((ItemIndex(*wanted), ShortItems(*wanted))))
         result = found if result is None else result.unionByName(found)
     return result
 

@@ -15,16 +15,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.storage import broadcast_if_small, read_table
 from footfall.llm.words import combine, hash_words, plain_words, slices
 
 UNDETERMINED = "und"
-# Bounds of the model: documents it is fitted on, and words that it remembers.
+# Bounds of the model: documents it is fitted on, and words of each language that it remembers.
 TRAINING_DOCUMENTS = 20_000
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 25_000
 LONGEST_NGRAM = 5
 _SLICE_BYTES = 4 << 20
 
@@ -116,10 +116,12 @@ def fit(documents: DataFrame, max_words: int = KNOWN_WORDS) -> LanguageModel | N
             counted = pa.table({"lang": languages, "word": words}).group_by(["lang", "word"]).aggregate([([], "count_all")])
             yield from counted.select(["lang", "word", "count_all"]).rename_columns(["lang", "word", "n"]).to_batches()
 
+    place = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     counted = (
         documents.where("lang is not null").select("lang", "text").mapInArrow(count, "lang string, word string, n long")
         .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word", "lang").limit(max_words).toPandas()
+        .withColumn("place", F.row_number().over(place)).where(F.col("place") <= max_words)
+        .orderBy("lang", "place").select("lang", "word", "n").toPandas()
     )
     if counted.empty:
         return None

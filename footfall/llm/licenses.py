@@ -4,6 +4,9 @@ A text is read sentence by sentence, once with each line on its own and once wit
 lines joined, and each sentence is compared with the sentences of known notices.  Two sets
 of bigrams of very different size cannot reach the threshold, so a sentence meets only
 notices of about its own length.
+
+Licences of a family differ in a word or a number.  So each number of a notice must also follow the
+same word in the text: "Attribution-NoDerivatives 4.0" is not "Attribution 4.0".
 """
 
 from __future__ import annotations
@@ -16,13 +19,14 @@ from pyspark.sql import functions as F
 from footfall.llm.storage import read_table
 
 MIN_DICE = 0.8
-SENTENCE_END = "\n|(?<=[.!?:;])[ \t]+"
+SENTENCE_END = "\n|(?<=[.!?:;])(?<! v\\.)[ \t]+"
 
 # Sentences by which each licence, named by its SPDX identifier, is commonly given.
 NOTICES: Mapping[str, Sequence[str]] = {
     "AGPL-3.0": [
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "Licensed under the GNU Affero General Public License v3.0.",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
         "you can redistribute it and/or modify it under the terms of the "
         "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the "
         "License, or (at your option) any later version.",
@@ -32,27 +36,30 @@ NOTICES: Mapping[str, Sequence[str]] = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License.",
         "Released under the Apache License 2.0.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ],
-    "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
+    "BSD-2-Clause": [
+        "Released under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "BSD-3-Clause": [
+        "Released under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
     ],
+    **{f"CC-{short}-{version}": [
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {kind} License.",
+    ] for short, name in (
+        ("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-SA", "Attribution-ShareAlike"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    ) for version, kind in (("4.0", "International"), ("3.0", "Unported"))},
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2.",
         "Licensed under the GNU General Public License v2.0.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
         "you can redistribute it and/or modify it under the terms of the "
         "GNU General Public License as published by the Free Software Foundation, either version 2 of the "
         "License, or (at your option) any later version.",
@@ -60,6 +67,7 @@ NOTICES: Mapping[str, Sequence[str]] = {
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "Licensed under the GNU General Public License v3.0.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         "you can redistribute it and/or modify it under the terms of the "
         "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
         "License, or (at your option) any later version.",
@@ -95,6 +103,9 @@ NOTICES: Mapping[str, Sequence[str]] = {
     ],
 }
 
+# A licence whose text contains the notices of another one.
+CONTAINS = {"BSD-3-Clause": "BSD-2-Clause"}
+
 
 def readings(pieces: Column) -> Column:
     """``(sentence, wrapped, words)`` for each piece of a text, and for each sentence that is wrapped over several.
@@ -123,14 +134,22 @@ def bigrams(sentence: Column) -> Column:
     return F.array_distinct(F.get(F.transform(F.array(split), pairs), 0))
 
 
+def _ends_in_number(bigram: Column) -> Column:
+    return bigram.rlike(" v?[0-9]+$")
+
+
 def notice_bigrams(spark: SparkSession, notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
-    """``(notice, license, notice_size, bigram)`` for the given notices."""
+    """``(notice, license, notice_size, numbers, bigram)`` for the given notices.
+
+    ``numbers`` counts the bigrams that end in a number.
+    """
     rows = [(i, license_id, text) for i, (license_id, text) in enumerate(
         (license_id, text) for license_id, texts in notices.items() for text in texts)]
     return (
         spark.createDataFrame(rows, "notice int, license string, text string")
         .select("notice", "license", bigrams(F.col("text")).alias("pairs"))
-        .select("notice", "license", F.size("pairs").alias("notice_size"), F.explode("pairs").alias("bigram"))
+        .select("notice", "license", F.size("pairs").alias("notice_size"),
+                F.size(F.filter("pairs", _ends_in_number)).alias("numbers"), F.explode("pairs").alias("bigram"))
     )
 
 
@@ -139,8 +158,8 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, Sequence[str]] = N
     """``(doc_id, license, sentence, dice)``: the licences that each text names.
 
     ``sentence`` is the number of the best matching sentence, counted from 0.  A sentence
-    names only the licence that it resembles most; of equals, the first by name.  Texts
-    that are null or name no licence give no row.
+    names only the licence that it resembles most; of equals, the first by name.  A licence
+    that contains the notices of another one is named alone.  Texts that are null or name no licence give no row.
     """
     # The outer forms add no filters, which would work out every sentence a second time.
     sentences = (
@@ -154,18 +173,22 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, Sequence[str]] = N
         .select("doc_id", "sentence", "wrapped", F.size("pairs").alias("size"), F.explode_outer("pairs").alias("bigram"))
         .join(F.broadcast(notice_bigrams(documents.sparkSession, notices)), "bigram")
         .where(F.col("size").between(F.col("notice_size") * least, F.col("notice_size") * most))
-        .groupBy("doc_id", "sentence", "wrapped", "size", "notice", "license", "notice_size")
-        .agg(F.count(F.lit(1)).alias("shared"))
+        .groupBy("doc_id", "sentence", "wrapped", "size", "notice", "license", "notice_size", "numbers")
+        .agg(F.count(F.lit(1)).alias("shared"), F.count_if(_ends_in_number(F.col("bigram"))).alias("same_numbers"))
+        .where("same_numbers = numbers")
     )
     dice = 2 * F.col("shared") / (F.col("size") + F.col("notice_size"))
     best = (
         shared.withColumn("dice", dice).where(F.col("dice") >= min_dice)
         .groupBy("doc_id", "sentence").agg(F.min(F.struct(-F.col("dice"), "license")).alias("best"))
     )
+    named = best.groupBy("doc_id", F.col("best.license").alias("license")).agg(
+        F.min(F.struct(F.col("best.col1").alias("dice"), "sentence")).alias("first"))
+    whole = F.create_map(*[F.lit(x) for whole, part in CONTAINS.items() for x in (part, whole)])
     return (
-        best.groupBy("doc_id", F.col("best.license").alias("license"))
-        .agg(F.min(F.struct(F.col("best.col1").alias("dice"), "sentence")).alias("first"))
-        .select("doc_id", "license", "first.sentence", (-F.col("first.dice")).alias("dice"))
+        named.groupBy("doc_id").agg(F.collect_list(F.struct("license", "first.sentence", (-F.col("first.dice")).alias("dice"))).alias("all"))
+        .select("doc_id", F.inline(F.filter("all", lambda found: ~F.coalesce(
+            F.array_contains(F.col("all.license"), F.try_element_at(whole, found["license"])), F.lit(False)))))
     )
 
 

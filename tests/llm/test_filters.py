@@ -36,6 +36,23 @@ def test_edited_passages_are_found_and_clean_documents_are_not(spark):
     assert find_leaks(make_documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_most_passages_at_the_edit_limit_are_found(spark):
+    rng = random.Random(4)
+    items = [prose(rng.randint(16, 60), 2000 + i) for i in range(100)]
+
+    def edited(words, replace_only):
+        words = list(words)
+        for place in rng.sample(range(len(words)), len(words) // 4):
+            new = "changed" + "abcdefgh"[rng.randrange(8)] * 3
+            words[place] = new if replace_only else rng.choice([new, words[place] + " " + new, ""])
+        return " ".join(words)
+
+    texts = [" ".join([*prose(30, i), edited(item, i < 100), *prose(30, i + 1)]) for i, item in enumerate(items * 2)]
+    found = find_leaks(make_documents(spark, texts), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], ITEMS))
+    hits = {r.doc_id for r in found.collect() if r.item_id == r.doc_id % 100}
+    assert min(sum(i < 100 for i in hits), sum(i >= 100 for i in hits)) >= 90
+
+
 def test_boilerplate_is_judged_within_each_site(spark):
     texts = [f"Menu \nown line {i}\n\nMenu" for i in range(20)] + [f"Menu\nother {i}" for i in range(4)] + [None, ""]
     sources = ["a"] * 20 + ["b"] * 4 + ["a", None]
@@ -81,6 +98,28 @@ def test_notices_wrapped_over_lines_are_found(spark):
     assert all(r.dice <= 1 and r.sentence in (2, 3) for r in rows)
 
 
+def test_licences_of_a_family_are_told_apart(spark):
+    cc = "This work is licensed under a Creative Commons {} License."
+    redistribution = NOTICES["BSD-2-Clause"][-1]
+    texts = {
+        cc.format("Attribution-NoDerivatives 4.0 International"): {"CC-BY-ND-4.0"},
+        cc.format("Attribution-NonCommercial-ShareAlike 4.0 International"): {"CC-BY-NC-SA-4.0"},
+        cc.format("Attribution-NonCommercial-NoDerivatives 4.0 International"): {"CC-BY-NC-ND-4.0"},
+        cc.format("Attribution 3.0 Unported"): {"CC-BY-3.0"}, cc.format("Attribution 2.5 Generic"): set(),
+        redistribution: {"BSD-2-Clause"}, redistribution + "\n\n3. " + NOTICES["BSD-3-Clause"][-1]: {"BSD-3-Clause"},
+        "      Apache License\n   Version 2.0, January 2004\n http://www.apache.org/licenses/\n\nTERMS": {"Apache-2.0"},
+    }
+    rows = find_licenses(make_documents(spark, list(texts))).collect()
+    assert [{r.license for r in rows if r.doc_id == i} for i in range(len(texts))] == list(texts.values())
+
+
+def test_short_items_are_found_as_they_are(spark):
+    items = ["What is 37 * 42 + 5?", "长江流经哪些城市和省份", "ka lo"]
+    texts = ["So: what is  37 * 42 +\n5? Easy.", "问题:长江流经哪些城市和省份?", "what is 37 * 42 + 6?", "what is 37 * 42 + 5?1", "ka lo", None]
+    found = find_leaks(make_documents(spark, texts), spark.createDataFrame([*enumerate(items)], ITEMS)).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.edits) for r in found} == {(0, 0, 1, 0), (1, 1, 1, 0), (3, 0, 0, 0)}
+
+
 def test_highest_quotients_win():
     votes, seats = [53, 24, 23, 0], 17
     quotients = sorted(((v / (2 * k + 1), -i) for i, v in enumerate(votes) for k in range(seats)), reverse=True)[:seats]
