@@ -2,8 +2,8 @@
 
 One classifier sees only the content of a text, its words and runs of symbols.  The other
 sees only metadata and page measurements: source, language, length, and how lines and
-characters are made up.  In each round both score the documents without a label, and each
-hands those it is sure of to the other as further examples.  At the end each view is
+characters are made up.  In each round both score all documents without a label, and each
+hands those it is surest of to the other as further examples.  At the end each view is
 calibrated on labelled documents kept aside, which also decide how much each view counts
 in the sum of the calibrated log odds.
 """
@@ -17,16 +17,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.sparse_logistic import Ftrl, SparseWeights, by_document, log_odds, sigmoid, to_features
-from footfall.llm.storage import broadcast_if_small, read_table
+from footfall.llm.storage import broadcast_if_small, read_table, store
 from footfall.llm.words import combine, hash_words, plain_words, slices, split_words, symbol_runs
 
-# Documents that the classifiers are trained on at most, with and without a label.
+# Labelled documents that the classifiers are trained on at most, and examples of each label
+# that each of them gets from the other one in a round.
 LABELLED_DOCUMENTS = 10_000
-UNLABELLED_DOCUMENTS = 5_000
+EXAMPLES_HANDED_OVER = 1_000
 ROUNDS = 2
 SURE = 0.97
 KEEP_FROM = 0.5
@@ -104,55 +105,84 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def co_train(examples: list[list[np.ndarray]], labels: np.ndarray, rounds: int = ROUNDS) -> CoTrained:
-    """Train on the features of each document in each view; label -1 means unknown."""
+def fit_views(examples: list[list[np.ndarray]], labels: np.ndarray, hints: list[np.ndarray]) -> CoTrained:
+    """Train each view on the features of each document in it.
+
+    ``labels`` are those given, and ``hints`` for each view those that the other one is sure of; -1 means none.
+    """
     order = np.random.default_rng(0).permutation(np.flatnonzero(labels >= 0))
     aside, known = order[:len(order) // 5], order[len(order) // 5:]
-    open_ = np.flatnonzero(labels < 0)
-    hints = [np.full(len(labels), -1) for _ in VIEWS]
-    score = lambda view, model, rows: np.array([model.intercept + tables[view][examples[view][i]].sum() for i in rows])
-    for step in range(rounds + 1):
-        models = []
-        for view in range(len(VIEWS)):
-            taught = np.concatenate([known, np.flatnonzero(hints[view] >= 0)])
-            truth = np.where(labels >= 0, labels, hints[view])
-            models.append(Ftrl(l1=2.0).fit([examples[view][i] for i in taught], truth[taught], epochs=2))
-        tables = [model.table() for model in models]
-        if step < rounds and len(open_):
-            for view, model in enumerate(models):
-                p = sigmoid(score(view, model, open_))
-                sure = (p >= SURE) | (p <= 1 - SURE)
-                hints[1 - view][open_] = np.where(sure, p >= 0.5, -1)
-    raw = [score(view, model, aside)[:, None] for view, model in enumerate(models)]
-    scales = [calibrate(r, labels[aside]) for r in raw]
-    views = np.column_stack([scaled(r, scale) for r, scale in zip(raw, scales)])
-    return CoTrained(models, scales, calibrate(views, labels[aside]))
-
-
-def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS,
-          unlabelled: int = UNLABELLED_DOCUMENTS) -> CoTrained:
-    """Co-train on a bounded number of documents, those with the smallest hashes of their ids.
-
-    One task reads them, since the classifiers learn document by document.
+    models, scales, views = [], [], []
+    for own, hint in zip(examples, hints):
+        taught = np.concatenate([known, np.flatnonzero((labels < 0) & (hint >= 0))])
+        truth = np.where(labels >= 0, labels, hint)
+        models.append(Ftrl(l1=2.0).fit([own[i] for i in taught], truth[taught], epochs=2))
+        table = models[-1].table()
+        raw = np.array([models[-1].intercept + table[own[i]].sum() for i in aside])[:, None]
+        scales.append(calibrate(raw, labels[aside]))
+        views.append(scaled(raw, scales[-1]))
+    return CoTrained(models, scales, calibrate(np.column_stack(views), labels[aside]))
+
+
+def surest(documents: DataFrame, model: CoTrained, most: int = EXAMPLES_HANDED_OVER) -> DataFrame:
+    """``(doc_id, hint0, hint1)``: what each view learns from the other one, at most ``most`` documents of each label.
+
+    Of documents that a view is equally sure of, to two digits, those with the smallest hashes of their ids come first.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [m.table() for m in shared.value.models]
+        for part in slices(batches):
+            for view, odds in enumerate(shared.value.score(part, tables)[1:]):
+                p = sigmoid(odds)
+                label = (p >= 0.5).astype(np.int32)
+                sure = pa.array(np.maximum(p, 1 - p) >= SURE)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(np.full(len(p), 1 - view, np.int32)), pa.array(label),
+                     pa.array(np.round(np.maximum(p, 1 - p), 2))], ["doc_id", "view", "label", "sure"]).filter(sure)
+
+    judged = documents.select("doc_id", "text", "source", "lang").mapInArrow(
+        judge, "doc_id long, view int, label int, sure double")
+    place = Window.partitionBy("view", "label").orderBy(F.desc("sure"), F.xxhash64("doc_id"), "doc_id")
+    hint = lambda view: F.coalesce(F.max(F.when(F.col("view") == view, F.col("label"))), F.lit(-1)).alias(f"hint{view}")
+    return judged.withColumn("place", F.row_number().over(place)).where(F.col("place") <= most).groupBy("doc_id").agg(
+        hint(0), hint(1))
+
+
+def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS, rounds: int = ROUNDS) -> CoTrained:
+    """Co-train on a bounded number of labelled documents, those with the smallest hashes of their ids, and on
+    the examples that the views hand each other from all documents without a label.
+
+    One task fits the classifiers, since they learn document by document.
     """
     known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("label"))
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = known.orderBy(*order).limit(labelled).unionByName(
-        documents.select("doc_id").join(known, "doc_id", "left_anti").orderBy(*order).limit(unlabelled)
-        .withColumn("label", F.lit(-1)))
+    none = F.lit(-1)
+    given = store(known.orderBy(*order).limit(labelled).select("doc_id", "label", none.alias("hint0"), none.alias("hint1")), "labels")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples, truth = [[] for _ in VIEWS], []
         for part in slices(batches):
             for own, view in zip(examples, VIEWS):
                 own += by_document(*view(part), part.num_rows)
-            truth += part.column("label").to_pylist()
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(co_train(examples, np.array(truth, int)))])], ["model"])
-
-    pool = documents.select("doc_id", "text", "source", "lang").join(broadcast_if_small(chosen), "doc_id")
-    trained = pool.repartition(1).sortWithinPartitions(*order).mapInArrow(learn, "model binary").head()
-    # Spark starts no task for an empty table.
-    return pickle.loads(trained[0]) if trained else co_train([[] for _ in VIEWS], np.empty(0, int))
+            truth.append(np.stack([part.column(c).to_numpy() for c in ("label", "hint0", "hint1")]))
+        label, *hints = np.concatenate(truth or [np.empty((3, 0), int)], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit_views(examples, label, hints))])], ["model"])
+
+    def fit(chosen: DataFrame) -> CoTrained:
+        pool = documents.select("doc_id", "text", "source", "lang").join(broadcast_if_small(chosen), "doc_id")
+        trained = pool.repartition(1).sortWithinPartitions(*order).mapInArrow(learn, "model binary").head()
+        # Spark starts no task for an empty table.
+        nothing = np.empty(0, int)
+        return pickle.loads(trained[0]) if trained else fit_views([[] for _ in VIEWS], nothing, [nothing] * 2)
+
+    model = fit(given)
+    unlabelled = documents.join(broadcast_if_small(known.select("doc_id")), "doc_id", "left_anti")
+    for _ in range(rounds if given.count() else 0):
+        hints = store(surest(unlabelled, model).select("doc_id", none.alias("label"), "hint0", "hint1"), "hints")
+        model = fit(given.unionByName(hints))
+    return model
 
 
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
