@@ -144,10 +144,14 @@ def surest(documents: DataFrame, model: CoTrained, most: int = EXAMPLES_HANDED_O
 
     judged = documents.select("doc_id", "text", "source", "lang").mapInArrow(
         judge, "doc_id long, view int, label int, sure double")
-    place = Window.partitionBy("view", "label").orderBy(F.desc("sure"), F.xxhash64("doc_id"), "doc_id")
+    order = F.desc("sure"), F.xxhash64("doc_id"), "doc_id"
+    # First within many groups, so that no task gets the best of every task.
+    in_group = Window.partitionBy("view", "label", F.pmod(F.xxhash64("doc_id"), F.lit(1000))).orderBy(*order)
+    in_all = Window.partitionBy("view", "label").orderBy(*order)
     hint = lambda view: F.coalesce(F.max(F.when(F.col("view") == view, F.col("label"))), F.lit(-1)).alias(f"hint{view}")
-    return judged.withColumn("place", F.row_number().over(place)).where(F.col("place") <= most).groupBy("doc_id").agg(
-        hint(0), hint(1))
+    for place in (in_group, in_all):
+        judged = judged.withColumn("place", F.row_number().over(place)).where(F.col("place") <= most)
+    return judged.groupBy("doc_id").agg(hint(0), hint(1))
 
 
 def train(documents: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCUMENTS, rounds: int = ROUNDS) -> CoTrained:
