@@ -6,10 +6,9 @@ de-duplication state on ``(source_file, offset)``, so a line counts once
 whatever the arrival order, and aggregates keep their totals in the state
 store.  The checkpoint folder under the output folder records progress and
 state: a stopped query restarts where it stopped, and a replayed micro-batch
-rewrites the same snapshot, so nothing is lost or counted twice.
+rewrites its own folder, so nothing is lost or counted twice.
 
-Each micro-batch publishes its result as a snapshot table (see
-``snapshots``).  ``trigger`` defaults to processing everything available and
+Each micro-batch writes only the groups that it changed (see ``changes``).  ``trigger`` defaults to processing everything available and
 stopping, the shape of a scheduled incremental run; pass a processing-time
 trigger to keep the query running.  ``files_per_batch`` bounds the log files that
 a micro-batch takes in.
@@ -33,7 +32,7 @@ from footfall.sources.tables import (
     read_keyword_board,
     table_path,
 )
-from footfall.streaming.snapshots import SnapshotTable
+from footfall.streaming.changes import latest_groups, latest_rows, read_changes, start_changes, write_changes
 
 LATENESS_LIMIT_HOURS = 48
 FILES_PER_BATCH = 1000
@@ -66,9 +65,13 @@ def _run(stream: DataFrame, output_dir: str, on_batch, trigger: dict | None) ->
         query.awaitTermination()
 
 
-def _result(table: SnapshotTable, empty_schema: str) -> DataFrame:
-    latest = table.read()
-    return latest if latest is not None else table.spark.createDataFrame([], empty_schema)
+def _keep_latest(stream: DataFrame, output_dir: str, name: str, schema: str, keys: list[str],
+                 trigger: dict | None) -> DataFrame:
+    """Run an aggregate whose changed groups are stored under ``name``; returns the current groups."""
+    spark, path = stream.sparkSession, os.path.join(output_dir, name)
+    start_changes(spark, path, schema)
+    _run(stream, output_dir, lambda batch, batch_id: write_changes(batch, path, batch_id), trigger)
+    return latest_rows(read_changes(spark, path, schema), keys)
 
 
 def run_hits_by_hour_stream(spark: SparkSession, source: str, output_dir: str,
@@ -80,9 +83,7 @@ def run_hits_by_hour_stream(spark: SparkSession, source: str, output_dir: str,
         .select("source_file", "offset", F.hour("ts").cast("int").alias("hour"))
     )
     hits = unique_lines(counted).groupBy("hour").agg(F.count(F.lit(1)).alias("hits"))
-    table = SnapshotTable(spark, os.path.join(output_dir, "hits_by_hour"))
-    _run(hits, output_dir, lambda batch, batch_id: table.upsert(batch, batch_id, ["hour"]), trigger)
-    return _result(table, "hour int, hits bigint")
+    return _keep_latest(hits, output_dir, "hits_by_hour", "hour int, hits bigint", ["hour"], trigger)
 
 
 def run_hourly_hits_by_app_stream(spark: SparkSession, source: str, output_dir: str,
@@ -104,18 +105,16 @@ def run_hourly_hits_by_app_stream(spark: SparkSession, source: str, output_dir:
         .select("source_file", "offset", "app", hour_start.alias("window_start"))
     )
     hits = unique_lines(counted).groupBy("app", "window_start").agg(F.count(F.lit(1)).alias("hits"))
-    table = SnapshotTable(spark, os.path.join(output_dir, "hourly_hits_by_app"))
-    _run(hits, output_dir, lambda batch, batch_id: table.upsert(batch, batch_id, ["app", "window_start"]), trigger)
-    return _result(table, "app string, window_start timestamp_ntz, hits bigint")
+    return _keep_latest(hits, output_dir, "hourly_hits_by_app", "app string, window_start timestamp_ntz, hits bigint",
+                        ["app", "window_start"], trigger)
 
 
 def run_group_interest_stream(spark: SparkSession, source: str, output_dir: str,
                               trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Searches per customer and group."""
     counts = search.group_interest(search.search_requests(line_stream(spark, source, files_per_batch)))
-    table = SnapshotTable(spark, os.path.join(output_dir, "group_interest"))
-    _run(counts, output_dir, lambda batch, batch_id: table.upsert(batch, batch_id, ["corp_id", "group_id"]), trigger)
-    return _result(table, "corp_id string, group_id string, searches bigint")
+    return _keep_latest(counts, output_dir, "group_interest", "corp_id string, group_id string, searches bigint",
+                        ["corp_id", "group_id"], trigger)
 
 
 def run_hot_keyword_board_stream(spark: SparkSession, source: str, board: DataFrame, output_dir: str,
@@ -123,20 +122,23 @@ def run_hot_keyword_board_stream(spark: SparkSession, source: str, board: DataFr
                                  trigger: dict | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The starting ``board`` plus the prefix scores of all searches so far.
 
-    Prefix totals live in the stream's state; each micro-batch publishes a new
-    board snapshot under ``board/``.
+    Each micro-batch publishes the whole board, which is small, as ``board/batch=<id>``,
+    so the search box can load it as it is.
     """
     scores = search.hot_keywords(search.search_requests(line_stream(spark, source, files_per_batch)), as_of)
-    totals = SnapshotTable(spark, os.path.join(output_dir, "totals"))
-    boards = SnapshotTable(spark, os.path.join(output_dir, "board"))
+    schema = "prefix string, score double, searches bigint"
+    totals, boards = (os.path.join(output_dir, name) for name in ("totals", "board"))
+    start_changes(spark, totals, schema)
+
+    def current_board() -> DataFrame:
+        return search.merge_hot_scores(board, latest_rows(read_changes(spark, totals, schema), ["prefix"]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merged = totals.upsert(batch, batch_id, ["prefix"])
-        boards.replace(search.merge_hot_scores(board, merged), batch_id)
+        write_changes(batch, totals, batch_id)
+        write_changes(current_board(), boards, batch_id)
 
     _run(scores, output_dir, publish, trigger)
-    latest = boards.read()
-    return latest if latest is not None else search.merge_hot_scores(board, board.limit(0))
+    return current_board()
 
 
 def run_interest_scores_stream(spark: SparkSession, source: str, subscriptions: DataFrame, output_dir: str,
@@ -144,28 +146,28 @@ def run_interest_scores_stream(spark: SparkSession, source: str, subscriptions:
                                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Interest scores kept current against a static subscription table.
 
-    Click counts are streaming state.  Each micro-batch recomputes the scores
-    of the customers whose counts changed and replaces just those customers'
-    rows in the stored scores.
+    Click counts are streaming state.  Each micro-batch scores anew the customers whose
+    counts changed, and only them.  One of them who has no score gets a row without a
+    product, which takes the place of earlier scores.
     """
     counts = interest.click_counts_from_log(line_stream(spark, source, files_per_batch))
     subs = interest.normalized_subscriptions(subscriptions)
-    count_table = SnapshotTable(spark, os.path.join(output_dir, "click_counts"))
-    score_table = SnapshotTable(spark, os.path.join(output_dir, "scores"))
+    count_schema = "corp_id string, product_id string, parent_id string, clicks bigint"
+    score_schema = "corp_id string, product_id string, score bigint"
+    count_path, score_path = (os.path.join(output_dir, name) for name in ("click_counts", "scores"))
+    start_changes(spark, count_path, count_schema)
+    start_changes(spark, score_path, score_schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        all_counts = count_table.upsert(batch, batch_id, ["corp_id", "product_id", "parent_id"])
-        touched = batch.select("corp_id").distinct()
-        mine = all_counts.join(touched, "corp_id", "left_semi")
-        fresh = interest.combine_scores(interest.score_clicks(interest.attach_subscriptions(mine, subs),
-                                                              direct_weight))
-        previous = score_table.read(before=batch_id)
-        if previous is not None:
-            fresh = previous.join(touched, "corp_id", "left_anti").unionByName(fresh)
-        score_table.replace(fresh, batch_id)
+        write_changes(batch, count_path, batch_id)
+        changes = read_changes(spark, count_path, count_schema)
+        touched = changes.where(F.col("batch") == batch_id).select("corp_id").distinct()
+        mine = latest_rows(changes.join(touched, "corp_id", "left_semi"), ["corp_id", "product_id", "parent_id"])
+        scores = interest.combine_scores(interest.score_clicks(interest.attach_subscriptions(mine, subs), direct_weight))
+        write_changes(touched.join(scores, "corp_id", "left"), score_path, batch_id)
 
     _run(counts, output_dir, publish, trigger)
-    return _result(score_table, "corp_id string, product_id string, score bigint")
+    return latest_groups(read_changes(spark, score_path, score_schema), "corp_id").where("product_id is not null")
 
 
 def run_inactive_customers_stream(spark: SparkSession, source: str, output_dir: str, min_per_period: int = 3,
@@ -174,8 +176,8 @@ def run_inactive_customers_stream(spark: SparkSession, source: str, output_dir:
     """The inactive-customer list, with F the number of distinct files seen.
 
     One streaming aggregate holds both the files seen (header-only files
-    included) and the hourly histogram of loose lines; each micro-batch
-    re-applies the rule to the stored histogram.
+    included) and the hourly histogram of loose lines.  Every new file moves the
+    limit for all customers, so the rule is applied to the histogram on reading.
     """
     lines = line_stream(spark, source, files_per_batch)
     none = F.lit(None).cast("string")
@@ -188,18 +190,11 @@ def run_inactive_customers_stream(spark: SparkSession, source: str, output_dir:
     )
     keys = ["kind", "source_file", "app", "corp_id", "day", "hour"]
     state = files.unionByName(hours).groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
-    histogram = SnapshotTable(spark, os.path.join(output_dir, "histogram"))
-    inactive = SnapshotTable(spark, os.path.join(output_dir, "inactive"))
+    table = _keep_latest(state, output_dir, "histogram", "".join(f"{k} string, " for k in keys) + "clicks bigint", keys, trigger)
+    periods = table.where(F.col("kind") == "file").select(F.count(F.lit(1))).scalar()
+    hist = table.where(F.col("kind") == "hist").select("app", "corp_id", "day", "hour", "clicks")
+    return activity.classify_customers(hist, periods, min_per_period, multi_hour_min, single_hour_min)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table = histogram.upsert(batch, batch_id, keys)
-        periods = table.where(F.col("kind") == "file").select(F.count(F.lit(1))).scalar()
-        hist = table.where(F.col("kind") == "hist").select("app", "corp_id", "day", "hour", "clicks")
-        inactive.replace(activity.classify_customers(hist, periods, min_per_period, multi_hour_min,
-                                                     single_hour_min), batch_id)
-
-    _run(state, output_dir, publish, trigger)
-    return _result(inactive, "app string, corp_id string, clicks bigint, reason string")
 
 # ------------------------------------------- the same over a folder of tables
 

@@ -91,3 +91,15 @@ def test_rerun_adds_nothing(spark, small, tmp_dir, arrivals):
     first = rows_of(streams.run_hourly_hits_by_app_stream(spark, source, out).collect())
     again = rows_of(streams.run_hourly_hits_by_app_stream(spark, source, out).collect())
     assert first == again and first
+
+
+def test_stream_without_files_has_empty_results(spark, small, tmp_dir):
+    source = os.path.join(tmp_dir, "source")
+    os.makedirs(source)
+    board = read_keyword_board(spark, small)
+    assert streams.run_hits_by_hour_stream(spark, source, os.path.join(tmp_dir, "hits")).count() == 0
+    assert streams.run_inactive_customers_stream(spark, source, os.path.join(tmp_dir, "inactive")).count() == 0
+    assert streams.run_interest_scores_stream(spark, source, read_corp_subscriptions(spark, small),
+                                              os.path.join(tmp_dir, "scores")).count() == 0
+    got = streams.run_hot_keyword_board_stream(spark, source, board, os.path.join(tmp_dir, "board"))
+    assert got.count() == board.count()
