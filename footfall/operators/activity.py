@@ -80,11 +80,18 @@ def inactive_customers(access_lines: DataFrame, n_periods: int | None = None, mi
     limits = (periods, min_per_period, multi_hour_min, single_hour_min)
     if not with_timestamps:
         return classify_customers(hourly_clicks(loose), *limits)
+    return inactive_with_times(loose.groupBy("app", "corp_id", "ts_text").agg(F.count(F.lit(1)).alias("n")), *limits)
+
+
+def inactive_with_times(per_second: DataFrame, *limits: Column | int) -> DataFrame:
+    """Inactive customers and their click times from ``(app, corp_id, ts_text, n)``, loose lines per time text.
+
+    ``limits`` are those of ``classify_customers``.
+    """
     # The log is parsed and freed of copies once, for this table.  In it any
     # customer, the hottest included, has at most one row per distinct second of
     # the log span; repeats are restored with array_repeat.
-    per_second = materialize(
-        loose.groupBy("app", "corp_id", "ts_text").agg(F.count(F.lit(1)).cast("int").alias("n")))
+    per_second = materialize(per_second.withColumn("n", F.col("n").cast("int")))
     inactive = classify_customers(hourly_clicks(per_second, F.col("n")), *limits)
     stamps = (
         per_second.join(inactive.select("app", "corp_id"), ["app", "corp_id"], "left_semi")

@@ -73,7 +73,7 @@ def category_click_events(access_lines: DataFrame, category_path: str = CATEGORY
 
 def click_events(access_lines: DataFrame, product_path: str = PRODUCT_PATH,
                  category_path: str = CATEGORY_PATH) -> DataFrame:
-    """Product and category clicks from one scan: ``(corp_id, product_id, parent_id)``
+    """Product and category clicks from one scan: ``(source_file, corp_id, product_id, parent_id)``
     with exactly one of the two ids set.
 
     Both kinds of request are parsed and freed of copies together, then each
@@ -85,9 +85,9 @@ def click_events(access_lines: DataFrame, product_path: str = PRODUCT_PATH,
     ids = F.when(is_product, F.split(F.translate(_inner_args(), '"', ""), ",", -1)).otherwise(
         F.array(F.regexp_extract(_inner_args(), r"^[^:]*:([^,]*),", 1)))
     return (
-        requests.select("corp_id", is_product.alias("is_product"), F.explode(ids).alias("id"))
+        requests.select("source_file", "corp_id", is_product.alias("is_product"), F.explode(ids).alias("id"))
         .where(~is_null_marker(F.col("id")))
-        .select("corp_id", F.when(F.col("is_product"), F.col("id")).alias("product_id"),
+        .select("source_file", "corp_id", F.when(F.col("is_product"), F.col("id")).alias("product_id"),
                 F.when(~F.col("is_product"), F.col("id")).alias("parent_id"))
     )
 
@@ -152,14 +152,18 @@ def combine_scores(scored: DataFrame) -> DataFrame:
 
 def interest_scores(access_lines: DataFrame, subscriptions: DataFrame, direct_weight: int = 5,
                     product_path: str = PRODUCT_PATH, category_path: str = CATEGORY_PATH) -> DataFrame:
-    """From raw log lines and the subscription table to interest scores.
+    """From raw log lines and the subscription table to interest scores."""
+    return scores_from_counts(click_counts_from_log(access_lines, product_path, category_path), subscriptions, direct_weight)
+
+
+def scores_from_counts(counts: DataFrame, subscriptions: DataFrame, direct_weight: int = 5) -> DataFrame:
+    """From click counts and the subscription table to interest scores.
 
     The same result as attaching subscriptions, scoring and combining, in one
     plan: direct rows come from the product counts, and inherited rows from an
     inner join of the subscriptions with the category counts, which also keeps
     only subscriptions whose category was clicked.
     """
-    counts = click_counts_from_log(access_lines, product_path, category_path)
     direct = (
         counts.where(F.col("product_id").isNotNull())
         .select("corp_id", "product_id", (F.col("clicks") * F.lit(direct_weight)).cast("long").alias("score"))

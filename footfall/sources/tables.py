@@ -56,16 +56,21 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+# At most so many splits, 4 GB by Spark's default split size, are worth a shuffle before parsing.
+SPREAD_SPLITS = 32
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A large log arrives as many files and row groups and scans in parallel as
     it is; a single file with one row group would scan, and be parsed, in one
     task.  Only then are the raw rows dealt out round-robin, a cheap shuffle of
-    a small input, so parsing uses every core.
+    a small input, so parsing uses every core.  More than ``SPREAD_SPLITS`` splits
+    are left as they are, however many cores there are.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= min(target, SPREAD_SPLITS + 1):
         return df
     return df.repartition(target)
 

@@ -41,3 +41,5 @@ def test_spread_only_widens_narrow_scans(spark):
     assert spread(narrow, 4).rdd.getNumPartitions() == 4
     wide = spark.range(100).repartition(8)
     assert spread(wide, 4).rdd.getNumPartitions() == 8
+    large = spark.range(100).repartition(40)
+    assert spread(large, 64).rdd.getNumPartitions() == 40

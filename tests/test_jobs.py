@@ -207,6 +207,25 @@ def test_nights_one_by_one_equal_one_run(spark, small, tmp_dir):
     assert inactive[0] == inactive[1] and inactive[0]
 
 
+def test_a_night_reads_its_own_lines_and_replaces_its_summary(spark, small, tmp_dir):
+    # Made-up logs of two days; the first file is later delivered again with only its header.
+    view = "/a\t1\t/m/quote/articles\t[7]\t2025-06-0{} 10:00:00"
+    for name in ("corp_subscriptions", "keyword_board"):
+        spark.read.parquet(os.path.join(small, f"{name}.parquet")).limit(0).write.parquet(os.path.join(tmp_dir, f"{name}.parquet"))
+
+    def night(day, lines):
+        table = log_table(spark, {f"access_2025060{day}.log": ["# header", *lines]})
+        table.write.mode("overwrite").parquet(os.path.join(tmp_dir, "access_lines.parquet"))
+        daily.run_daily_refresh(spark, tmp_dir, tmp_dir, dt.date(2025, 6, day))
+        [hits] = spark.read.parquet(os.path.join(tmp_dir, "hits_by_app")).collect() or [None]
+        return hits and hits.hits, [r.score for r in spark.read.parquet(os.path.join(tmp_dir, "scores")).collect()]
+
+    assert night(1, [view.format(1)] * 2) == (2, [10])
+    # The lines of the first day are no longer in the input.
+    assert night(2, [view.format(2)]) == (3, [15])
+    assert night(1, []) == (1, [5])
+
+
 def test_app_values_survive_folder_names(spark, tmp_dir):
     apps = ["", "/a b", "%2F", "007", None]
     rows = [(app, "1", 2, "low_volume", ["t"]) for app in apps]
