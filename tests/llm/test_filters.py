@@ -5,9 +5,11 @@ import re
 import textwrap
 from collections import Counter
 
+import numpy as np
 from brute_force import words
 from corpora import make_documents, prose
 
+from footfall.llm import fingerprints
 from footfall.llm.chat import conversation_digests, format_conversations, read_back
 from footfall.llm.decontamination import find_leaks
 from footfall.llm.fingerprints import compare, fingerprint_texts
@@ -170,3 +172,41 @@ def test_scattered_edits_leave_texts_alike():
         edited[30 * i + 15] = "changed" + "d" * i
     a, b = fingerprint_texts([" ".join(original), " ".join(edited)])
     assert compare(a, b) > 0.8
+
+
+def test_anchors_are_the_runs_with_their_smallest_part_at_an_edge():
+    texts = ["a made-up text, with a word or two", "é", "aaaaaaaaaaaaaaaaaaaaaaaa", "x" * 11 + "y"]
+    size, inner = fingerprints.LENGTH, fingerprints.INNER
+
+    def part(run):
+        return int(fingerprints.scramble(np.array([sum(
+            (ord(c) + 1) * int(f) for c, f in zip(run, fingerprints._FACTORS)) % 2**64], dtype=np.uint64))[0])
+
+    for text, (_, positions) in zip(texts, fingerprints._anchors(texts)):
+        padded = "\0" * (size - 1) + text + "\0" * (size - 1)
+        want = []
+        for i in range(len(text) + size - 1):
+            parts = [part(padded[i + j:i + j + inner]) for j in range(size - inner + 1)]
+            if min(parts) in (parts[0], parts[-1]):
+                want.append(i)
+        assert (positions - positions[0]).tolist() == [i - want[0] for i in want]
+
+
+def test_repeated_words_count_as_often_as_they_occur():
+    rng = np.random.default_rng(3)
+    prose = " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(400))
+    text = "refrain " * 900
+    a, b, c = fingerprint_texts([text, text[:4800] + prose[:2400], prose])
+    assert 0.5 < compare(a, b) < 0.85 and compare(a, c) < 0.1
+
+
+def test_likeness_of_long_texts_stays_within_its_stated_error():
+    rng = np.random.default_rng(4)
+    prose = ["".join(rng.choice(list("abcdefghijklmnop"), 7)) for _ in range(24000)]
+    errors = []
+    for i in range(60):
+        own, other = prose[i * 400:i * 400 + 200], prose[i * 400 + 200:i * 400 + 400]
+        kept = 20 + 3 * i
+        a, b = fingerprint_texts([" ".join(own), " ".join(own[:kept] + other[kept:])])
+        errors.append(compare(a, b) - kept / 200)
+    assert np.sqrt(np.mean(np.square(errors))) < 0.085 and abs(np.mean(errors)) < 0.03
