@@ -34,6 +34,9 @@ JOBS = {
     "name-linkage": jobs.run_company_name_linkage,
     "daily-refresh": daily.run_daily_refresh,
     "sessions": customers.run_customer_sessions,
+    "visit-flow": customers.run_visit_flow,
+    "usage": customers.run_usage_report,
+    "subscription-use": customers.run_subscription_use,
     "search-to-product": customers.run_search_to_product,
     "also-viewed": customers.run_also_viewed_products,
     "backtest": customers.run_recommendation_backtest,

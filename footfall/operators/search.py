@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -122,6 +122,31 @@ def typed_keyword_suggestions(board: DataFrame, typed_inputs: DataFrame, k: int
     )
 
 
+def typed_input_funnel(board: DataFrame, typed_inputs: DataFrame) -> DataFrame:
+    """How many search-box inputs a day hold text, and how many of those get a hint.
+
+    Equal texts of a day are counted together before the board's prefixes are looked up.
+    """
+    day = F.to_date(F.col("typed_at").cast("timestamp_ntz"))
+    typed = typed_inputs.groupBy(day.alias("day"), "typed").agg(F.count(F.lit(1)).alias("n"))
+    stubs = board.where("prefix != ''").select(F.explode(_prefixes("prefix")).alias("typed"), F.lit(True).alias("hint")).distinct()
+
+    def inputs(rule: Column) -> Column:
+        return F.sum(F.when(rule, F.col("n")).otherwise(0))
+
+    with_text, hinted = inputs(F.col("typed") != ""), inputs(F.col("hint"))
+    return typed.join(stubs, "typed", "left").groupBy("day").agg(
+        F.sum("n").alias("inputs"), with_text.alias("with_text"), hinted.alias("hinted"), F.try_divide(hinted, with_text).alias("share"))
+
+
+TYPED_INPUT_FUNNEL_SQL = """
+SELECT CAST(typed_at AS DATE) AS day, count(*) AS inputs, count(*) FILTER (typed <> '') AS with_text,
+       count(*) FILTER (hint) AS hinted, count(*) FILTER (hint) / nullif(count(*) FILTER (typed <> ''), 0) AS share
+FROM (SELECT *, typed <> '' AND EXISTS (SELECT 1 FROM keyword_board b WHERE starts_with(b.prefix, t.typed)) AS hint
+      FROM typed_inputs t)
+GROUP BY 1
+"""
+
 SEARCH_CTE = PARSED_LINES_CTE + r""", search_raw AS (
   SELECT source_file, "offset", corp_id, ts,
          string_split(substr(args, 2, length(args) - 2), ',') AS tok

@@ -44,6 +44,25 @@ def daily_hits_by_app(access_lines: DataFrame) -> DataFrame:
     return general.groupBy("file_day", "app").agg(F.count(F.lit(1)).alias("hits"))
 
 
+def usage_report(access_lines: DataFrame) -> DataFrame:
+    """Requests and distinct customers per week, app and path, with every subtotal.
+
+    A dimension that a subtotal spans is null.  Weeks start on Monday and go by the file's day; a
+    file without a day counts in the totals over all weeks only.  Lines are first counted per
+    customer, so each subtotal is taken over these counts instead of the log.
+    """
+    day = file_day(F.col("source_file"))
+    counts = (
+        select_lines(access_lines, "is_general", F.date_sub(day, F.weekday(day)).alias("week"), "app", "path", "corp_id")
+        .groupBy("week", "app", "path", "corp_id").agg(F.count(F.lit(1)).alias("n"))
+    )
+    return (
+        counts.cube("week", "app", "path")
+        .agg(F.sum("n").alias("requests"), F.count_distinct("corp_id").alias("customers"), F.grouping("week").alias("all_weeks"))
+        .where("all_weeks = 1 OR week IS NOT NULL").drop("all_weeks")
+    )
+
+
 HITS_BY_APP_SQL = PARSED_LINES_CTE + """
 SELECT app, count(*) AS hits FROM parsed WHERE is_general GROUP BY app
 """
@@ -65,3 +84,10 @@ SELECT {FILE_DAY_SQL} AS file_day, app, count(*) AS hits
 FROM parsed WHERE is_general
 GROUP BY 1, 2
 """
+
+USAGE_REPORT_SQL = PARSED_LINES_CTE + f"""
+SELECT CAST(date_trunc('week', {FILE_DAY_SQL}) AS DATE) AS week, app, path, count(*) AS requests,
+       count(DISTINCT corp_id) AS customers
+FROM parsed WHERE is_general
+GROUP BY CUBE (week, app, path)
+"""

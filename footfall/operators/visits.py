@@ -57,6 +57,28 @@ def customer_sessions(access_lines: DataFrame, gap_minutes: int = GAP_MINUTES, p
     )
 
 
+def visit_flow(access_lines: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
+    """Which path follows each path within a visit, and how often.
+
+    Visits are those of ``customer_sessions``; ``next_path`` is null where one ends.  ``share`` is a
+    step's part of all steps from its path in the app.  Each hour of a customer is ordered on its own; its last
+    line then looks for the first one of the customer's next hour.
+    """
+    customer = ["app", "corp_id"]
+    lines = select_lines(access_lines, F.col("is_loose") & F.col("ts").isNotNull(), *customer, "path", "ts")
+    hour = Window.partitionBy(*customer, F.to_date("ts"), F.hour("ts")).orderBy("ts", "source_file", "offset")
+    line = F.struct("ts", "path")
+    in_hours = lines.select(*customer, "path", "ts", F.lead(line).over(hour).alias("next"), F.first(line).over(hour).alias("opening"))
+    last = in_hours.where("next is null").withColumn(
+        "next", F.lead("opening").over(Window.partitionBy(*customer).orderBy("ts")))
+    same_visit = F.col("next.ts") <= F.col("ts") + _minutes(gap_minutes)
+    steps = (
+        in_hours.where("next is not null").unionByName(last)
+        .groupBy("app", "path", F.when(same_visit, F.col("next.path")).alias("next_path")).agg(F.count(F.lit(1)).alias("steps"))
+    )
+    return steps.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("app", "path")))
+
+
 def products_after_search(access_lines: DataFrame, window_minutes: int = WINDOW_MINUTES,
                           product_path: str = PRODUCT_PATH) -> DataFrame:
     """The products that customers opened after searching each keyword.
@@ -113,6 +135,15 @@ SELECT app, corp_id, min(ts) AS session_start, max(ts) AS session_end, count(*)
 FROM numbered GROUP BY app, corp_id, session
 """
 
+VISIT_FLOW_SQL = PARSED_LINES_CTE + f""", steps AS (
+  SELECT app, path, CASE WHEN lead(ts) OVER w <= ts + INTERVAL {GAP_MINUTES} MINUTE THEN lead(path) OVER w END AS next_path
+  FROM parsed WHERE is_loose AND ts IS NOT NULL
+  WINDOW w AS (PARTITION BY app, corp_id ORDER BY ts, source_file, "offset")
+)
+SELECT app, path, next_path, count(*) AS steps, count(*) / sum(count(*)) OVER (PARTITION BY app, path) AS share
+FROM steps GROUP BY app, path, next_path
+"""
+
 PRODUCTS_AFTER_SEARCH_SQL = INTEREST_CTE + SEARCH_CTE.removeprefix(PARSED_LINES_CTE) + f""", found AS (
   SELECT * FROM search_requests WHERE keyword IS NOT NULL AND ts IS NOT NULL
 ), clicks AS (

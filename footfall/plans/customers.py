@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 
 from footfall.functions.timefmt import file_day
 from footfall.functions.text import null_if_marker
-from footfall.operators import activity, interest, recommend, retention, search, visits
+from footfall.operators import activity, interest, recommend, retention, search, subscriptions, traffic, visits
 from footfall.operators.logs import FILE_DAY_SQL, PARSED_LINES_CTE
 from footfall.plans.jobs import write_table
 from footfall.session import materialize, scratch_path
 from footfall.sources import sinks
-from footfall.sources.tables import read_access_lines, read_company_names, read_corp_subscriptions
+from footfall.sources.tables import (
+    read_access_lines,
+    read_company_names,
+    read_corp_subscriptions,
+    read_keyword_board,
+    read_typed_inputs,
+)
 
 
 def run_customer_sessions(spark: SparkSession, input_dir: str, output_dir: str,
@@ -35,6 +41,44 @@ def customer_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_customer_sessions(spark, data_dir, scratch_path(spark, "sessions"))
 
 
+def run_visit_flow(spark: SparkSession, input_dir: str, output_dir: str, gap_minutes: int = visits.GAP_MINUTES) -> DataFrame:
+    """Which screen follows which within a visit, written as ``visit_flow/``."""
+    return write_table(visits.visit_flow(read_access_lines(spark, input_dir), gap_minutes), os.path.join(output_dir, "visit_flow"))
+
+
+def visit_flow_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_visit_flow(spark, data_dir, scratch_path(spark, "visit-flow"))
+
+
+def run_usage_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Weekly requests and customers by app and path with all subtotals, written as ``usage/``."""
+    return write_table(traffic.usage_report(read_access_lines(spark, input_dir)), os.path.join(output_dir, "usage"))
+
+
+def usage_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_usage_report(spark, data_dir, scratch_path(spark, "usage"))
+
+
+def run_subscription_use(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Clicks on subscribed and other products per customer, written as ``subscription_use/``."""
+    return write_table(subscriptions.subscription_use(read_access_lines(spark, input_dir), read_corp_subscriptions(spark, input_dir)),
+                       os.path.join(output_dir, "subscription_use"))
+
+
+def subscription_use_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_subscription_use(spark, data_dir, scratch_path(spark, "subscription-use"))
+
+
+def subscription_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each category's subscriptions whose product was clicked later on."""
+    return subscriptions.subscription_conversion(read_access_lines(spark, data_dir), read_corp_subscriptions(spark, data_dir))
+
+
+def typed_input_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many search-box inputs a day get a hint."""
+    return search.typed_input_funnel(read_keyword_board(spark, data_dir), read_typed_inputs(spark, data_dir))
+
+
 def run_search_to_product(spark: SparkSession, input_dir: str, output_dir: str,
                           window_minutes: int = visits.WINDOW_MINUTES) -> DataFrame:
     """The products opened after searching each keyword, written as ``search_to_product/``."""
@@ -142,7 +186,7 @@ def run_customer_overview(spark: SparkSession, input_dir: str, output_dir: str)
     these rows are put together in a single aggregate, so no source's customers are lost and none is joined.
     """
     lines = read_access_lines(spark, input_dir)
-    subscriptions = interest.normalized_subscriptions(read_corp_subscriptions(spark, input_dir))
+    subscribed = interest.normalized_subscriptions(read_corp_subscriptions(spark, input_dir))
     # The parsed log as clicks per hour: all that the rule for inactive customers and the counts need.
     hours = materialize(activity.select_lines(
         lines, "is_loose", "app", "corp_id", activity.day_of("ts_text").alias("day"), activity.hour_of("ts_text").alias("hour"))
@@ -157,7 +201,7 @@ def run_customer_overview(spark: SparkSession, input_dir: str, output_dir: str)
         .groupBy("corp_id").agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("apps"), F.max("last_day").alias("last_day")),
         activity.classify_customers(per_hour, activity.file_count(lines)).groupBy("corp_id").agg(F.count(F.lit(1)).alias("inactive_apps")),
         search.search_requests(lines).groupBy("corp_id").agg(F.count(F.lit(1)).alias("searches")),
-        subscriptions.select("corp_id", "product_id").distinct().groupBy("corp_id").agg(F.count(F.lit(1)).alias("subscriptions")),
+        subscribed.select("corp_id", "product_id").distinct().groupBy("corp_id").agg(F.count(F.lit(1)).alias("subscriptions")),
         interest.interest_scores(lines, read_corp_subscriptions(spark, input_dir)).groupBy("corp_id").agg(
             F.min_by("product_id", F.struct(-F.col("score"), "product_id")).alias("top_product")),
         named.groupBy("corp_id").agg(F.min(usable)["name"].alias("name")),

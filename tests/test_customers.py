@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import log_table
 
-from footfall.operators import activity, recommend, visits
+from footfall.operators import activity, recommend, subscriptions, traffic, visits
 from footfall.plans import customers
 
 
@@ -30,6 +30,37 @@ def test_visits_cross_hours_midnight_and_files(spark):
                    (at("23:45:00"), at("00:10:00", 2), 2, 1, 0, "/m/quote/articles", "/m/home")]
 
 
+def test_steps_of_visits_cross_hours_and_end_at_gaps(spark):
+    lines = log_table(spark, {"access_20250601.log": [
+        "#", line("10:50:00", path="/a"), line("11:20:00", path="/b"), line("11:20:00", path="/b"), line("11:50:01", path="/a"),
+        line("11:51:00", path="/b"), line("14:00:00", path="/a"), line("14:00:00", corp="8", path=""), line("bad", path="/b")]})
+    got = sorted(map(tuple, visits.visit_flow(lines).drop("app").collect()), key=str)
+    assert got == sorted([("", None, 1, 1.0), ("/a", "/b", 2, 2 / 3), ("/a", None, 1, 1 / 3), ("/b", "/b", 1, 1 / 3),
+                          ("/b", None, 2, 2 / 3)], key=str)
+
+
+def test_subtotals_count_each_customer_once(spark):
+    lines = log_table(spark, {"access_20250601.log": ["#", line("10:00:00", path="/x"), line("10:00:01", corp="", path="/x")],
+                              "access_20250602.log": ["#", line("10:00:00", path="/x"), line("10:00:00", path="/y")]})
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in traffic.usage_report(lines).where("app is null").collect()}
+    first, second = dt.date(2025, 5, 26), dt.date(2025, 6, 2)
+    assert got == {(None, None, None): (4, 1), (first, None, None): (2, 1), (second, None, None): (2, 1), (None, None, "/x"): (3, 1),
+                   (None, None, "/y"): (1, 1), (first, None, "/x"): (2, 1), (second, None, "/x"): (1, 1), (second, None, "/y"): (1, 1)}
+
+
+def test_subscriptions_used_and_converted(spark):
+    view = lambda time, ids: line(time, path="/m/quote/articles", args=f"[{ids}]")
+    lines = log_table(spark, {"access_20250601.log": ["#", view("10:00:00", "1,1,2"), view("12:00:00", "2")]})
+    rows = [("7", "1", "c", at("10:00:00")), ("7", "2", "c", at("11:00:00")), ("7", "2", "c", None), ("7", "3", "NULL", at("09:00:00")),
+            ("7", "4", "d", None)]
+    subscribed = spark.createDataFrame(rows, "corp_id string, product_id string, parent_id string, subscribed_at timestamp_ntz")
+    got = sorted(tuple(r)[1:] for r in subscriptions.subscription_use(lines, subscribed.where("product_id != '1'")).collect())
+    day = dt.date(2025, 6, 1)
+    assert got == [("1", False, 2, 1, day), ("2", True, 2, 1, day), ("3", True, 0, 0, None), ("4", True, 0, 0, None)]
+    got = {tuple(r) for r in subscriptions.subscription_conversion(lines, subscribed).collect()}
+    assert got == {("c", 2, 1, 0.5), (None, 1, 0, 0.0)}
+
+
 def test_a_click_counts_for_the_latest_search_within_the_window(spark):
     search = lambda time, word: line(time, path="/m/circle/search", args=f'[7,null,"message","{word}",null,2,20]')
     click = lambda time, *ids: line(time, path="/m/quote/articles", args="[" + ",".join(f'"{i}"' for i in ids) + "]")
