@@ -37,6 +37,7 @@ JOBS = {
     "visit-flow": customers.run_visit_flow,
     "usage": customers.run_usage_report,
     "subscription-use": customers.run_subscription_use,
+    "category-demand": customers.run_category_demand,
     "search-to-product": customers.run_search_to_product,
     "also-viewed": customers.run_also_viewed_products,
     "backtest": customers.run_recommendation_backtest,

@@ -1,13 +1,19 @@
-"""What customers do with the products they subscribed to."""
+"""What customers do with the products they subscribed to, and which categories they look at."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.text import null_if_marker
 from footfall.functions.timefmt import file_day
-from footfall.operators.interest import INTEREST_CTE, clicked_products, normalized_subscriptions, product_click_events
+from footfall.operators.interest import (
+    INTEREST_CTE,
+    click_events,
+    clicked_products,
+    normalized_subscriptions,
+    product_click_events,
+)
 from footfall.operators.logs import FILE_DAY_SQL, PRODUCT_PATH, select_lines
 
 
@@ -50,7 +56,38 @@ def subscription_conversion(access_lines: DataFrame, subscriptions: DataFrame, p
         F.count(F.lit(1)).alias("subscriptions"), converted.alias("converted"), (converted / F.count(F.lit(1))).alias("share"))
 
 
-# DuckDB statements of the two reports, over ``access_lines`` and ``corp_subscriptions``.
+def category_demand(access_lines: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Views and customers of each product category per week, with the customers of the week before.
+
+    A product belongs to the category that most of its subscribers give it, or to none (null).  Weeks
+    start on Monday and go by the file's day.  The week of the first log file has no week before (null).
+    """
+    categories = (
+        normalized_subscriptions(subscriptions).where("parent_id is not null")
+        .groupBy("product_id", "parent_id").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("product_id").agg(F.min_by("parent_id", F.struct(-F.col("n"), "parent_id")).alias("of_product"))
+    )
+    day = file_day(F.col("source_file"))
+    week = F.date_sub(day, F.weekday(day))
+    clicks = click_events(access_lines).groupBy(week.alias("week"), "corp_id", "product_id", "parent_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    of_product = F.col("product_id").isNotNull()
+    demand = (
+        clicks.join(categories, "product_id", "left")
+        .groupBy("week", F.when(of_product, F.col("of_product")).otherwise(F.col("parent_id")).alias("category"), "corp_id").agg(
+            F.sum(F.when(of_product, F.col("n")).otherwise(0)).alias("product_clicks"),
+            F.sum(F.when(of_product, 0).otherwise(F.col("n"))).alias("category_clicks"))
+        .groupBy("week", "category").agg(
+            F.sum("product_clicks").alias("product_clicks"), F.sum("category_clicks").alias("category_clicks"),
+            F.count(F.lit(1)).alias("customers"))
+    )
+    by_week = Window.partitionBy("category").orderBy("week")
+    before = F.when(F.lag("week").over(by_week) == F.date_sub("week", 7), F.lag("customers").over(by_week)).otherwise(0)
+    first_week = access_lines.select(F.min(week)).scalar()
+    return demand.withColumn("customers_before", F.when(F.col("week") > first_week, before))
+
+
+# DuckDB statements of the reports, over ``access_lines`` and ``corp_subscriptions``.
 SUBSCRIPTION_USE_SQL = INTEREST_CTE + f""", pairs AS (
   SELECT corp_id, product_id FROM product_events UNION SELECT corp_id, product_id FROM normalized
 ), clicks AS (
@@ -80,3 +117,20 @@ SELECT parent_id, count(*) AS subscriptions, count(*) FILTER (converted) AS conv
        count(*) FILTER (converted) / count(*) AS share
 FROM judged GROUP BY parent_id
 """
+
+CATEGORY_DEMAND_SQL = INTEREST_CTE + f""", categories AS (
+  SELECT product_id, first(parent_id ORDER BY n DESC, parent_id) AS category
+  FROM (SELECT product_id, parent_id, count(DISTINCT corp_id) AS n FROM normalized WHERE parent_id IS NOT NULL GROUP BY ALL)
+  GROUP BY product_id
+), views AS (
+  SELECT source_file, corp_id, category, 1 AS product_click FROM product_events LEFT JOIN categories USING (product_id)
+  UNION ALL SELECT source_file, corp_id, parent_id, 0 FROM category_events
+), weekly AS (
+  SELECT CAST(date_trunc('week', {FILE_DAY_SQL}) AS DATE) AS week, category, sum(product_click)::BIGINT AS product_clicks,
+         sum(1 - product_click)::BIGINT AS category_clicks, count(DISTINCT corp_id) AS customers
+  FROM views GROUP BY 1, 2
+)
+SELECT w.*, CASE WHEN w.week > (SELECT date_trunc('week', min({FILE_DAY_SQL})) FROM access_lines)
+                 THEN coalesce(b.customers, 0) END AS customers_before
+FROM weekly w LEFT JOIN weekly b ON b.week = w.week - 7 AND b.category IS NOT DISTINCT FROM w.category
+"""

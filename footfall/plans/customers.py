@@ -69,6 +69,16 @@ def subscription_use_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_subscription_use(spark, data_dir, scratch_path(spark, "subscription-use"))
 
 
+def run_category_demand(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Weekly views and customers of each product category, written as ``category_demand/``."""
+    return write_table(subscriptions.category_demand(read_access_lines(spark, input_dir), read_corp_subscriptions(spark, input_dir)),
+                       os.path.join(output_dir, "category_demand"))
+
+
+def category_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_category_demand(spark, data_dir, scratch_path(spark, "category-demand"))
+
+
 def subscription_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each category's subscriptions whose product was clicked later on."""
     return subscriptions.subscription_conversion(read_access_lines(spark, data_dir), read_corp_subscriptions(spark, data_dir))

@@ -61,6 +61,18 @@ def test_subscriptions_used_and_converted(spark):
     assert got == {("c", 2, 1, 0.5), (None, 1, 0, 0.0)}
 
 
+def test_category_demand_compares_with_the_calendar_week_before(spark):
+    view = lambda corp, ids: line("10:00:00", corp=corp, path="/m/quote/articles", args=f"[{ids}]")
+    category = lambda corp: line("10:00:00", corp=corp, path="/m/subscribe/category", args='[{"parentID":c,"time":"x"}]')
+    lines = log_table(spark, {"access_20250601.log": ["#", view("7", "1,1,9")], "access_20250602.log": ["#", view("7", "1"), category("8")],
+                              "access_20250616.log": ["#", category("8")]})
+    rows = [("7", "1", "d", None), ("8", "1", "c", None), ("9", "1", "c", None), ("9", "9", "null", None)]
+    subscribed = spark.createDataFrame(rows, "corp_id string, product_id string, parent_id string, subscribed_at timestamp_ntz")
+    got = {tuple(r) for r in subscriptions.category_demand(lines, subscribed).collect()}
+    assert got == {(dt.date(2025, 5, 26), "c", 2, 0, 1, None), (dt.date(2025, 5, 26), None, 1, 0, 1, None),
+                   (dt.date(2025, 6, 2), "c", 1, 1, 2, 1), (dt.date(2025, 6, 16), "c", 0, 1, 1, 0)}
+
+
 def test_a_click_counts_for_the_latest_search_within_the_window(spark):
     search = lambda time, word: line(time, path="/m/circle/search", args=f'[7,null,"message","{word}",null,2,20]')
     click = lambda time, *ids: line(time, path="/m/quote/articles", args="[" + ",".join(f'"{i}"' for i in ids) + "]")
