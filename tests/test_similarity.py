@@ -146,3 +146,41 @@ def test_distance_of_exactly_the_threshold_counts(spark):
     assert [round(r.distance, 9) for r in similarity.dice_join(pair).collect()] == [0.3]
     equal = spark.createDataFrame([(t, 1, 1.0) for t in "abcdefgxyzuvw"], "token string, freq long, weight double")
     assert similarity.weighted_dice_join(pair, weights=equal).count() == 1
+
+
+def test_found_pairs_are_not_shuffled(spark):
+    from footfall.operators import recommend, sketches
+    # Made-up names and holdings that share most of their tokens.
+    names = _names(spark, [(i, f"STEEL CO {'ABC'[i % 3]}") for i in range(12)])
+    items = similarity.name_tokens(names).selectExpr("id", "explode(tokens) AS token")
+    scores = items.selectExpr("CAST(id AS string) AS corp_id", "token AS product_id", "5 AS score")
+    joins = {
+        "jaccard": similarity.jaccard_join(names), "dice": similarity.dice_join(names),
+        "weighted": similarity.weighted_dice_join(names), "overlap": similarity.token_overlap(names),
+        "minhash": sketches.minhash_pairs(items),
+        "customers": recommend.similar_customers(scores, recommend.product_weights(scores)),
+    }
+    for name, pairs in joins.items():
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert pairs.count() > 0 and plan.count("Join") == 1 and "Aggregate" not in plan, (name, plan)
+
+
+def test_records_with_many_tokens_keep_their_pairs(spark):
+    rng = random.Random(3)
+    # Made-up records of 1 to 12 tokens, each token with a weight of its own.
+    records = {i: rng.sample(range(14), rng.randint(1, 12)) for i in range(50)}
+    rows = [(i, str(t), t + 1, sum(t + 1 for t in tokens), t) for i, tokens in records.items() for t in tokens]
+    items = spark.createDataFrame(rows, "id long, token string, w long, size long, rarity long")
+
+    def close(df):
+        return {(r.left_id, r.right_id, r.wi, r.i) for r in df.collect() if 2 * r.wi >= r.left_size + r.right_size - r.wi}
+
+    want = set()
+    for a in records:
+        for b in records:
+            shared = set(records[a]) & set(records[b])
+            weigh = lambda tokens: sum(t + 1 for t in tokens)
+            if a < b and shared and 2 * weigh(shared) >= weigh(set(records[a]) | set(records[b])):
+                want.add((a, b, weigh(shared), len(shared)))
+    for carried in (0, 6, 12):
+        assert close(similarity.prefix_filter_pairs(items, None, 0.5, carried_tokens=carried)) == want
