@@ -24,7 +24,7 @@ LENGTH = 12
 INNER = 4
 # Anchors that a fingerprint keeps, each as 4 bytes of hash and 3 of position.
 ANCHORS = 64
-_SLICE_CHARACTERS = 1 << 19
+_SLICE_CHARACTERS = 1 << 17
 _FACTORS = scramble(np.arange(1, INNER + 1, dtype=np.uint64)) | np.uint64(1)
 _ENTRY = np.dtype([("hash", ">u4"), ("position", "u1", 3)])
 
