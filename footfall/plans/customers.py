@@ -133,7 +133,9 @@ def run_nightly_activity(spark: SparkSession, input_dir: str, output_dir: str, d
     nights = sorted(name for name in sinks.list_folders(spark, folders) if name < f"night={day:%Y%m%d}")
     state = (spark.read.schema(retention.ACTIVITY_STATE).parquet(os.path.join(folders, nights[-1])) if nights
              else spark.createDataFrame([], retention.ACTIVITY_STATE))
-    lines = read_access_lines(spark, input_dir).where(F.col("source_file") == f"access_{day:%Y%m%d}.log")
+    # In a large log one day's lines lie side by side in a few splits, so they are dealt out before they are parsed.
+    lines = read_access_lines(spark, input_dir).where(F.col("source_file") == f"access_{day:%Y%m%d}.log").repartition(
+        spark.sparkContext.defaultParallelism, "offset")
     new_state = write_table(retention.activity_after(state, lines, len(nights) + 1),
                             os.path.join(folders, f"night={day:%Y%m%d}"))
     write_table(retention.activity_changes(new_state), os.path.join(output_dir, "report", f"file_day={day}"))

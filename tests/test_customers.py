@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import log_table
 
-from footfall.operators import activity, recommend, subscriptions, traffic, visits
+from footfall.operators import activity, recommend, retention, subscriptions, traffic, visits
 from footfall.plans import customers
 
 
@@ -115,6 +115,24 @@ def test_each_night_equals_a_run_over_all_files_so_far(spark, sf001, tmp_dir):
     assert customers.read_nightly_activity(spark, tmp_dir).select("file_day").distinct().count() == 4
 
 
+def test_a_night_reads_the_state_once_and_adds_up_late_lines(spark, capsys):
+    files = [log_table(spark, {name: ["#", *[line(time) for time in times]]}) for name, times in {
+        "access_20250601.log": ["10:00:00", "10:01:00", "10:02:00", "10:03:00"],
+        "access_20250602.log": ["10:04:00"],
+        "access_20250603.log": ["11:00:00"]}.items()]
+    state, seen = spark.createDataFrame([], retention.ACTIVITY_STATE), []
+    for n, lines in enumerate(files):
+        after = retention.activity_after(state, lines, n + 1, min_per_period=1)
+        seen.append([tuple(r) for r in after.select("clicks", "active", "inactive_before").collect()])
+        state = spark.createDataFrame(after.collect(), retention.ACTIVITY_STATE)
+    # All lines state the same day: five clicks in one hour are too few, with a second hour they are enough.
+    assert seen == [[(4, False, None)], [(5, False, True)], [(6, True, True)]]
+    # The table of lines and the state are read once each.
+    capsys.readouterr()
+    retention.activity_after(state, files[0], 4).explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 2
+
+
 def test_backtest_keeps_test_days_out(spark, tmp_dir):
     view = lambda corp, *ids: f'/a\t{corp}\t/m/quote/articles\t[{",".join(map(str, ids))}]\t2025-06-01 10:00:00'
     # Customers 1 and 2 are alike on the first day; on the test day 1 clicks what 2 had, and 3 only then looks like them.
