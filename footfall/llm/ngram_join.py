@@ -15,8 +15,11 @@ Large groups of copies never turn into all their pairs:
 - in rounds, each document is compared with one member of a group that it is not yet known
   to be connected with: first with the most central one, then with another one each time.
   The rounds go on while they find links;
+- in a large group that one member does not connect, each document then meets a bounded number
+  of others, drawn anew each time, as long as that joins many;
 - only pairs that are still not connected, and that the filters cannot rule out, are
-  compared afterwards, so no link between components is missed.
+  compared afterwards, so no link between components is missed.  A sketch of both sets
+  rules out nearly all pairs whose difference is clearly too large.
 """
 
 from __future__ import annotations
@@ -42,6 +45,10 @@ THRESHOLD = Fraction(3, 4)
 FREQUENCY_SLOTS = 1 << 22
 # Share of links among the pairs of a round that makes another round worth its jobs.
 WORTHWHILE_LINKS = 0.1
+# Documents that meet on a shingle at a time, before all of its pairs are looked at.
+MEETING_DOCUMENTS = 32
+# The sketch of a set is made of so many 64-bit numbers.
+SKETCH_PARTS = [f"sketch{i}" for i in range(8)]
 _BLOCK = 1 << 16
 
 
@@ -176,6 +183,31 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction = THRESHOLD
     )
 
 
+def set_sketches(texts: DataFrame) -> DataFrame:
+    """``(node, sketch0, ...)``: for each of 512 classes of hashes, whether the set has an odd number of them.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    bits = 64 * len(SKETCH_PARTS)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            odd = [np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+                   for s in shingle_sets(part.column("text"))]
+            sketches = np.packbits(np.array(odd, np.uint8).reshape(-1, bits), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column("node"), *[pa.array(np.ascontiguousarray(c)) for c in sketches.T]],
+                                             ["node", *SKETCH_PARTS])
+
+    return texts.select("node", "text").mapInArrow(describe, ", ".join(["node long", *[f"{c} long" for c in SKETCH_PARTS]]))
+
+
+def _sketches_allow(a: str, b: str, threshold: Fraction) -> Column:
+    """Whether the sketches leave it open that two sets differ in few enough shingles."""
+    p, q = threshold.numerator, threshold.denominator
+    differing = reduce(Column.__add__, [F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in SKETCH_PARTS])
+    return differing * (p + q) <= (F.col(f"{a}.size").cast("long") + F.col(f"{b}.size")) * (q - p)
+
+
 def _early(threshold: Fraction) -> Column:
     """Whether a row can lead to a set of at least its own size: its shingle is among the first of the prefix."""
     p, q = threshold.numerator, threshold.denominator
@@ -230,6 +262,34 @@ def _joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(nearest, "label", "left").select("node", "alone", F.coalesce("nearest", "label").alias("label"))
 
 
+def _open_rows(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``members`` of shingles whose documents have several labels, with their label and the number of ``rows``."""
+    known = members.join(broadcast_if_small(labels.select("node", "label")), "node")
+    groups = known.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("rows"))
+    return known.join(groups.where("low < high").select("shingle", "rows"), "shingle")
+
+
+def _with_sketches(open_rows: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(shingle, rows, a, early)``, where ``a`` describes a document."""
+    return open_rows.join(broadcast_if_small(sketches), "node").select(
+        "shingle", "rows", F.struct("size", "node", "rest", "label", *SKETCH_PARTS).alias("a"), _early(threshold).alias("early"))
+
+
+def _open_pairs(open_rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """``(a, b)``: pairs with different labels that meet on a shingle and that no filter rules out.
+
+    Each pair is made from its larger set and the smaller one, which has the shingle early in its prefix.
+    """
+    rows = open_rows.select("shingle", "a")
+    early = open_rows.where("early").select("shingle", F.col("a").alias("b"))
+    return (
+        hot_key_join(rows, early, "shingle")
+        .where((F.struct("b.size", "b.node") < F.struct("a.size", "a.node")) & (F.col("a.label") != F.col("b.label"))
+               & _may_link("a", "b", threshold) & _sketches_allow("a", "b", threshold))
+        .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    )
+
+
 def near_duplicates(documents: DataFrame, threshold: Fraction = THRESHOLD,
                     worthwhile: float = WORTHWHILE_LINKS) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
@@ -272,18 +332,21 @@ def near_duplicates(documents: DataFrame, threshold: Fraction = THRESHOLD,
             if found:
                 labels = keep(_joined_labels(labels, links[-1]), f"labels{step}")
             step += 1
-        open_groups = members.join(broadcast_if_small(labels.select("node", "label")), "node")
-        split = open_groups.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        open_rows = keep(open_groups.join(split.where("low < high").select("shingle"), "shingle", "left_semi")
-                         .select("shingle", F.struct("size", "node", "rest", "label").alias("a"),
-                                 _early(threshold).alias("early")), "open")
-        # Each pair is made from its larger set and the smaller one, which has the shingle early in its prefix.
-        pairs = (
-            hot_key_join(open_rows.drop("early"), open_rows.where("early").select("shingle", F.col("a").alias("b")), "shingle")
-            .where((F.struct("b.size", "b.node") < F.struct("a.size", "a.node")) & (F.col("a.label") != F.col("b.label"))
-                   & _may_link("a", "b", threshold))
-            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-        )
+        open_nodes = _open_rows(members, labels).select("node").distinct()
+        sketches = keep(set_sketches(texts.join(broadcast_if_small(keep(open_nodes, "open_nodes")), "node")), "sketches")
+        open_rows, go_on = keep(_with_sketches(_open_rows(members, labels), sketches, threshold), f"open{step}"), True
+        while go_on and not (large := open_rows.where(F.col("rows") > MEETING_DOCUMENTS)).isEmpty():
+            meeting = F.pmod(F.xxhash64("a.node", "shingle", F.lit(step)), F.ceil(F.col("rows") / MEETING_DOCUMENTS))
+            met = large.select(F.struct("shingle", meeting.alias("meeting")).alias("shingle"), "a", "early")
+            pairs = keep(_open_pairs(met, threshold), f"pairs{step}")
+            links.append(keep(verified(pairs, texts, threshold), f"links{step}"))
+            found = links[-1].count()
+            go_on = found > 0 and found >= worthwhile * large.select("a.node").distinct().count()
+            step += 1
+            if found:
+                labels = keep(_joined_labels(labels, links[-1]), f"labels{step}")
+                open_rows = keep(_with_sketches(_open_rows(members, labels), sketches, threshold), f"open{step}")
+        pairs = _open_pairs(open_rows, threshold)
         links.append(keep(verified(keep(pairs, "last_pairs"), texts, threshold), "last_links"))
         edges = reduce(DataFrame.unionByName, links)
         ids = wanted.select("node", "doc_id")

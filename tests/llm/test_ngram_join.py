@@ -57,6 +57,23 @@ def test_comparisons_grow_with_the_group_not_with_its_square(spark, monkeypatch)
     assert compared[1] < 6 * compared[0]
 
 
+def test_comparisons_stay_few_without_a_central_document(spark, monkeypatch):
+    compared = []
+    verified = ngram_join.verified
+
+    def counting(pairs, *others):
+        compared[-1] += pairs.count()
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(ngram_join, "verified", counting)
+    original = prose(150, 1)
+    for size in (200, 800):
+        compared.append(0)
+        texts = [edited(original, 2 + n % 4, n) for n in range(size)]
+        assert result(near_duplicates(make_documents(spark, texts))) == expected(texts)
+    assert compared[1] < 6 * compared[0]
+
+
 def test_odd_texts(spark):
     long_text = " ".join(prose(30000, 5))
     texts = [None, "", " \n\t", "one", "ONE", "one two", "One  two\n", "a b c d", "a b c d e", "a b c d e",
