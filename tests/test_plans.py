@@ -30,3 +30,11 @@ def test_header_filter_and_pruning_reach_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(offset), Not(EqualTo(offset,0))]" in plan
     plan = plan_of(reports.normalized_subscriptions(spark, sf001))
     assert "ReadSchema: struct<corp_id:string,product_id:string,parent_id:string>" in plan
+
+
+def test_tasks_that_read_do_not_hold_their_lines(spark, sf001):
+    plan = plan_of(reports.activity_profile(spark, sf001)).split("\n\n")[0]
+    dealt = [i for i, line in enumerate(plan.splitlines()) if "Exchange" in line]
+    aggregates = [i for i, line in enumerate(plan.splitlines()) if "Aggregate" in line]
+    assert max(aggregates) < max(dealt)
+    assert len([i for i in dealt if i > max(aggregates)]) == 2  # the small test table is also dealt out before parsing
